@@ -112,5 +112,6 @@ def mean_of_tenths(tenths_sum: Column, count: Column) -> Column:
 
 
 def format_rating(rating: str | Column) -> Column:
-    """A rating printed with one decimal, as ``9.0`` or ``7.5``."""
-    return F.format_string("%.1f", col_of(rating))
+    """A rating printed with one decimal, as ``9.0`` or ``7.5``; NULL stays NULL."""
+    rating = col_of(rating)
+    return F.when(rating.isNotNull(), F.format_string("%.1f", rating))
