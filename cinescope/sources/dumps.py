@@ -10,7 +10,7 @@ join on that key needs no second exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TITLES = "title_basics"
 RATINGS = "title_ratings"
@@ -47,29 +47,36 @@ def read_dump(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, source_dir: str, table: str,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Distinct rows of a dump, projected to ``columns`` plus the key."""
+                  columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Distinct rows of a dump, projected to ``columns`` plus the key.
+
+    ``where`` is applied before de-duplication. Copies of a row are identical,
+    so this gives the same rows, and the predicate reaches the Parquet scan
+    instead of waiting behind the aggregate.
+    """
     key = KEYS[table]
     df = read_dump(spark, source_dir, table)
+    if where is not None:
+        df = df.filter(where)
     if columns is not None:
         df = df.select(*key, *[c for c in columns if c not in key])
     return df.dropDuplicates(key)
 
 
-def titles(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return distinct_rows(spark, source_dir, TITLES, list(columns) if columns else None)
+def titles(spark: SparkSession, source_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    return distinct_rows(spark, source_dir, TITLES, list(columns) if columns else None, where)
 
 
 def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_rows(spark, source_dir, RATINGS)
 
 
-def credits(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return distinct_rows(spark, source_dir, CREDITS, list(columns) if columns else None)
+def credits(spark: SparkSession, source_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    return distinct_rows(spark, source_dir, CREDITS, list(columns) if columns else None, where)
 
 
-def people(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return distinct_rows(spark, source_dir, PEOPLE, list(columns) if columns else None)
+def people(spark: SparkSession, source_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    return distinct_rows(spark, source_dir, PEOPLE, list(columns) if columns else None, where)
 
 
 def updates(spark: SparkSession, source_dir: str) -> DataFrame:
