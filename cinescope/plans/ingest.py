@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinescope.functions.columns import DECIMAL, DIGITS, MISSING, is_malformed_number
 from cinescope.session import scratch_location
 from cinescope.sources import dumps, storage, typed
+from cinescope.sources.tsv import read_tsv
 
 
 def title_problem() -> Column:
@@ -194,7 +195,22 @@ WHERE NOT EXISTS (SELECT 1 FROM title_basics t WHERE t.tconst = r.tconst)
 
 
 def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed titles from a tab-separated dump file (plain, gzip or bzip2)."""
-    from cinescope.sources.tsv import read_tsv
+    """Typed titles, one per distinct title, from tab-separated dump files (plain, gzip or bzip2)."""
     raw = read_tsv(spark, path, dumps.TITLE_COLUMNS).dropDuplicates(["tconst"])
     return typed.typed_titles(raw)
+
+
+def titles_by_codec(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Typed titles read from each compressed dump, tagged with its codec name."""
+    parts = [read_titles_tsv(spark, path).select(F.lit(codec).alias("codec"), "*")
+             for codec, path in paths.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union
+
+
+TITLES_BY_CODEC_SQL = f"""
+SELECT 'gzip' AS codec, * FROM ({INGEST_TITLES_SQL})
+UNION ALL SELECT 'bzip2' AS codec, * FROM ({INGEST_TITLES_SQL})
+"""

@@ -47,3 +47,17 @@ def test_title_words_match_python(spark, sf001):
             want[w] = want.get(w, 0) + 1
     got = {r.word: r.n_titles for r in genres.title_word_counts(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_counts_from_parquet_equal_counts(spark, request, data):
+    source = request.getfixturevalue(data)
+    assert_same_rows(genres.genre_counts_from_parquet(spark, source), source, genres.GENRE_COUNTS_SQL)
+
+
+def test_parquet_read_prunes_to_genres(spark, sf001, tmp_path):
+    from cinescope.sources import dumps, storage, typed
+    stored = typed.typed_titles(dumps.titles(spark, sf001).select(*dumps.TITLE_COLUMNS))
+    folder = storage.write_parquet(spark, stored, str(tmp_path / "t"))
+    plan = spark.read.parquet(folder).select("genres")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<genres:array<string>>" in plan
