@@ -14,9 +14,13 @@ has at most about sqrt(2|E|) outgoing edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinescope.operators.ranking import top_k_per_group
+
 
 def pairs_within(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
     """``(group, a, b)`` for every two different members of a group, ``a < b``.
@@ -165,3 +169,121 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     counts = corners.groupBy("vertex").agg(F.count("*").alias("triangles"))
     return (deg.select("vertex").join(counts, "vertex", "left")
             .select("vertex", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+
+
+def _heavy_vertices(edges: DataFrame, deg: DataFrame, max_heavy: int) -> DataFrame:
+    """``vertex, bit`` for the high-degree vertices whose neighbourhoods are not enumerated.
+
+    A vertex is heavy when its degree exceeds sqrt(2|E|), keeping at most
+    ``max_heavy`` of the highest degrees so each fits one bit of a long.
+    """
+    n_edges = edges.count()
+    threshold = math.isqrt(2 * n_edges)
+    ranked = deg.filter(F.col("degree") > threshold).orderBy(F.desc("degree"), "vertex").limit(max_heavy)
+    # At most max_heavy rows reach this unpartitioned window.
+    return ranked.select("vertex", (F.row_number().over(Window.orderBy(F.desc("degree"), "vertex")) - 1)
+                         .alias("bit"))
+
+
+def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int = 62,
+                                 first_prefix: int = 16) -> DataFrame:
+    """``vertex, rank, suggestion, common``: per vertex, the ``k`` non-neighbours sharing most neighbours.
+
+    Candidates are ranked by the number of common neighbours, then by id. The
+    count splits by the kind of common neighbour m:
+
+    * light m (degree at most sqrt(2|E|)): every pair of m's neighbours is
+      enumerated, so this part costs at most sqrt(2|E|) * 2|E| rows;
+    * heavy m (the few hubs): each vertex carries a bitmask of its heavy
+      neighbours, and two vertices share ``bit_count(mask_p & mask_q)`` of them.
+
+    Candidates reached through a light neighbour get their exact total count.
+    Candidates reached only through hubs score exactly the shared bits, so
+    among those with the same mask only the lowest ids can make the top k.
+    Those are taken from the front of each mask's id-ordered member list, a
+    prefix that doubles until it holds k usable members for every vertex that
+    still needs them; vertices whose k-th light candidate already beats every
+    hub-only score skip this step. No hub neighbourhood is ever paired up.
+    """
+    directed = both_directions(edges).checkpoint()
+    deg = directed.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
+    heavy = _heavy_vertices(edges, deg, max_heavy).checkpoint()
+    bits = F.broadcast(heavy)  # at most max_heavy rows
+    masks = (directed.join(bits.select(F.col("vertex").alias("dst"), "bit"), "dst")
+             .groupBy("src").agg(F.bit_or(_bit_value(F.col("bit"))).alias("mask")))
+    vmask = (deg.select("vertex").join(masks.withColumnRenamed("src", "vertex"), "vertex", "left")
+             .select("vertex", F.coalesce("mask", F.lit(0).cast("bigint")).alias("mask"))).checkpoint()
+
+    # Pairs through light middles, generated once per unordered pair.
+    light = directed.join(bits.select(F.col("vertex").alias("src")), "src", "left_anti") \
+        .select(F.col("src").alias("m"), F.col("dst").alias("x"))
+    wedges = (light.join(light.select("m", F.col("x").alias("y")), "m").filter(F.col("x") < F.col("y"))
+              .groupBy(F.col("x").alias("p"), F.col("y").alias("q")).agg(F.count("*").alias("light")))
+    wedges = wedges.join(edges.select(F.col("src").alias("p"), F.col("dst").alias("q")), ["p", "q"], "left_anti")
+    pairs = wedges.unionByName(wedges.select(F.col("q").alias("p"), F.col("p").alias("q"), "light"))
+    scored = (pairs.join(vmask.select(F.col("vertex").alias("p"), F.col("mask").alias("mp")), "p")
+              .join(vmask.select(F.col("vertex").alias("q"), F.col("mask").alias("mq")), "q")
+              .select("p", "q", (F.col("light") + F.bit_count(F.col("mp").bitwiseAND(F.col("mq"))))
+                      .cast("bigint").alias("common")))
+    best_light = top_k_per_group_columns(scored, "p", k).checkpoint()
+
+    # Vertices whose hub-only candidates could still enter the top k.
+    tenth = best_light.filter(F.col("rank") == k).select("p", F.col("common").alias("c_k"), F.col("q").alias("q_k"))
+    needy = (vmask.filter(F.col("mask") != 0).select(F.col("vertex").alias("p"), F.col("mask").alias("mp"))
+             .join(tenth, "p", "left")
+             .filter(F.col("c_k").isNull() | (F.bit_count("mp") >= F.col("c_k"))))
+    groups = vmask.filter(F.col("mask") != 0).groupBy("mask").agg(F.count("*").alias("size"))
+    p_bits = needy.select("p", "mp", "c_k", "q_k", F.explode(_bit_positions("mp")).alias("bit"))
+    g_bits = groups.select("mask", "size", F.explode(_bit_positions("mask")).alias("bit"))
+    wanted = (p_bits.join(g_bits, "bit").drop("bit").distinct()
+              .withColumn("score", F.bit_count(F.col("mp").bitwiseAND(F.col("mask"))).cast("bigint"))
+              .filter(F.col("c_k").isNull() | (F.col("score") >= F.col("c_k")))
+              # On a tie with the k-th light candidate only smaller ids can win.
+              .withColumn("bound", F.when(F.col("score") == F.col("c_k"), F.col("q_k")))
+              .select("p", "mask", "size", "score", "bound")).checkpoint()
+
+    neighbours = directed.select(F.col("src").alias("p"), F.col("dst").alias("q"))
+    found = []
+    prefix_len = first_prefix
+    pending = wanted
+    while not pending.isEmpty():
+        members = vmask.filter(F.col("mask") != 0).select(F.col("vertex").alias("q"), "mask")
+        prefix = top_k_per_group(members, ["mask"], [F.asc("q")], prefix_len, rank_col="pos")
+        last = prefix.groupBy("mask").agg(F.max("q").alias("last_q"))
+        usable = (pending.join(prefix, "mask")
+                  .filter((F.col("q") != F.col("p")) & (F.col("bound").isNull() | (F.col("q") < F.col("bound"))))
+                  .join(neighbours, ["p", "q"], "left_anti"))
+        counted = (pending.join(usable.groupBy("p", "mask").agg(F.count("*").alias("got")), ["p", "mask"], "left")
+                   .join(last, "mask")
+                   .withColumn("done", (F.coalesce("got", F.lit(0)) >= k) | (F.col("size") <= prefix_len)
+                               | (F.col("bound").isNotNull() & (F.col("last_q") >= F.col("bound"))))).checkpoint()
+        done = counted.filter("done").select("p", "mask")
+        found.append(top_k_per_group(usable.join(done, ["p", "mask"]), ["p", "mask"], [F.asc("q")], k,
+                                     rank_col=None).select("p", "q", F.col("score").alias("common")).checkpoint())
+        pending = counted.filter(~F.col("done")).select("p", "mask", "size", "score", "bound")
+        prefix_len *= 4
+
+    candidates = best_light.select("p", "q", "common")
+    for part in found:
+        candidates = candidates.unionByName(part)
+    # A light candidate's exact count is never below its hub-only score; keep the larger.
+    candidates = candidates.groupBy("p", "q").agg(F.max("common").alias("common"))
+    ranked = top_k_per_group_columns(candidates, "p", k)
+    return ranked.select(F.col("p").alias("vertex"), F.col("rank").cast("int").alias("rank"),
+                         F.col("q").alias("suggestion"), "common")
+
+
+def top_k_per_group_columns(df: DataFrame, group: str, k: int) -> DataFrame:
+    """Top ``k`` rows per ``group`` by ``common`` descending, then ``q`` ascending, numbered."""
+    return top_k_per_group(df, [group], [F.desc("common"), F.asc("q")], k)
+
+
+def _bit_value(bit):
+    """2 ** bit as a long; powers of two up to 2 ** 62 are exact in a double."""
+    return F.pow(F.lit(2.0), bit).cast("bigint")
+
+
+def _bit_positions(mask: str):
+    """Positions of the set bits of a long column, as an array of ints."""
+    return F.filter(F.sequence(F.lit(0), F.lit(62)),
+                    lambda i: F.col(mask).bitwiseAND(_bit_value(i)) != 0)

@@ -1,4 +1,4 @@
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import duckdb
 import numpy as np
@@ -133,3 +133,53 @@ def test_approx_distinct_collaborators_within_bounds(spark, sf001, graph_sf001):
     errors = [abs(got[v] - len(adj[v])) / len(adj[v]) for v in got]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def brute_force_suggestions(adj, k=10):
+    want = {}
+    for p, np_ in adj.items():
+        if not np_:
+            continue
+        common = Counter()
+        for m in np_:
+            for q in adj[m]:
+                if q != p and q not in np_:
+                    common[q] += 1
+        best = sorted(common.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        for rank, (q, c) in enumerate(best, 1):
+            want[(p, rank)] = (q, c)
+    return want
+
+
+def test_suggestions_match_brute_force(spark, sf001, graph_sf001):
+    adj, _ = graph_sf001
+    want = brute_force_suggestions(adj)
+    got = {(r.nconst, r.rank): (r.suggestion, r.common)
+           for r in network.suggested_collaborators(spark, sf001).collect()}
+    assert got == want
+
+
+def test_suggestions_through_hubs(spark):
+    import random
+
+    from cinescope.operators import graph
+    # Made-up graph: two hubs joined to most vertices, plus sparse random edges.
+    rng = random.Random(3)
+    names = [f"v{i:04d}" for i in range(400)]
+    edges = set()
+    for hub in ("h0", "h1"):
+        for v in names:
+            if rng.random() < 0.7:
+                edges.add(tuple(sorted((hub, v))))
+    for _ in range(600):
+        a, b = rng.sample(names, 2)
+        edges.add(tuple(sorted((a, b))))
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    want = brute_force_suggestions(adj)
+    got = {(r.vertex, r.rank): (r.suggestion, r.common)
+           for r in graph.common_neighbour_suggestions(df, 10, first_prefix=2).collect()}
+    assert got == want
