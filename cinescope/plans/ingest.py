@@ -42,7 +42,8 @@ def fail_on_problem(raw: DataFrame, problem: Column, table: str) -> DataFrame:
     """Stop the job at the first row with a problem."""
     message = F.concat(F.lit(f"malformed {table} row: "), F.coalesce(F.col(raw.columns[0]), F.lit("")),
                        F.lit(" ("), problem, F.lit(")"))
-    return raw.withColumn("_check", F.when(problem.isNotNull(), F.raise_error(message))).drop("_check")
+    # A predicate, not a projected column: a column nobody reads would be pruned away.
+    return raw.filter(F.when(problem.isNotNull(), F.raise_error(message)).isNull())
 
 
 def _ingest(spark: SparkSession, raw: DataFrame, problem: Column | None, convert, table: str,
