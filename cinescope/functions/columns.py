@@ -32,11 +32,6 @@ def parse_int(c: str | Column) -> Column:
     return F.when(c.rlike(DIGITS), c.try_cast("int"))
 
 
-def parse_long(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(c.rlike(DIGITS), c.try_cast("bigint"))
-
-
 def parse_year(c: str | Column) -> Column:
     """A year counts only when it is exactly four digits."""
     c = col_of(c)
@@ -92,15 +87,6 @@ def acting_profession(profession: str | Column = "primaryProfession") -> Column:
     return F.coalesce(acting_substring(profession), F.lit(False))
 
 
-def acting_filter(match: str):
-    """Pick the acting predicate by name: ``exact`` or ``substring``."""
-    if match == "exact":
-        return acting_exact
-    if match == "substring":
-        return acting_substring
-    raise ValueError(f"match must be 'exact' or 'substring', not {match!r}")
-
-
 def rating_tenths(rating: str | Column) -> Column:
     """A one-decimal rating as a whole number of tenths, for exact sums and means."""
     return F.round(col_of(rating) * 10).cast("bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinescope.operators.ranking import top_k_per_group
+from cinescope.session import checkpoint_root
 
 
 def pairs_within(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
@@ -51,27 +52,62 @@ def degrees(edges: DataFrame) -> DataFrame:
     return both_directions(edges).groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def index_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dictionary-encode vertex ids as longs: ``(edges as src < dst longs, vertex -> id)``.
+
+    Long keys keep aggregates hash-based and comparisons cheap in iterative
+    algorithms. The ids are unique but carry no order; callers map results
+    back through the returned index, which is checkpointed so the ids stay
+    fixed if a stage is recomputed.
+    """
+    checkpoint_root(edges.sparkSession)
+    vertices = edges.select(F.col("src").alias("vertex")).union(edges.select(F.col("dst").alias("vertex"))) \
+        .distinct()
+    index = vertices.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    coded = (edges.join(index.select(F.col("vertex").alias("src"), F.col("id").alias("s")), "src")
+             .join(index.select(F.col("vertex").alias("dst"), F.col("id").alias("d")), "dst")
+             .select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst"))).checkpoint()
+    return coded, index
+
+
+def _decode(df: DataFrame, index: DataFrame, column: str) -> DataFrame:
+    """Replace a long id column by the original vertex id."""
+    return df.join(index.select(F.col("id").alias(column), F.col("vertex").alias(f"_{column}")), column) \
+        .drop(column).withColumnRenamed(f"_{column}", column)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``vertex, component`` (smallest id in the component) for vertices with an edge.
 
-    Alternating large-star and small-star contraction: each round is two
-    aggregations and joins, the edge set only shrinks, and the graph becomes
-    one star per component around its smallest vertex in O(log^2 n) rounds.
+    Contraction runs on long vertex codes; the component's smallest original
+    id is then one ``min`` per component.
+    """
+    coded, index = index_vertices(edges)
+    labels = _star_contraction(coded, max_rounds)
+    named = _decode(labels, index, "vertex")
+    smallest = named.groupBy("component").agg(F.min("vertex").alias("name"))
+    return named.join(smallest, "component").select("vertex", F.col("name").alias("component"))
+
+
+def _star_contraction(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``vertex, component`` (smallest code) by alternating large-star and small-star contraction.
+
+    Each round is two aggregations and joins, the edge set only shrinks, and
+    the graph becomes one star per component around its smallest vertex in
+    O(log^2 n) rounds.
     """
     # Edges are kept as (u, v) with u > v throughout.
     current = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")) \
         .distinct().checkpoint()
+    current_size = current.count()
     for _ in range(max_rounds):
         directed = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: every larger neighbour of u attaches to the smallest of u's closed neighbourhood.
         smallest = directed.groupBy("u").agg(F.min("v").alias("m")) \
             .select("u", F.least("u", "m").alias("m"))
+        # Repeats here are harmless: the small star takes minima and de-duplicates its output.
         large = (directed.filter(F.col("v") > F.col("u")).join(smallest, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
         directed = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Small star: u and its smaller neighbours attach to the smallest of them.
         lower = directed.filter(F.col("v") < F.col("u"))
@@ -81,9 +117,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                  .filter(F.col("u") != F.col("m"))
                  .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())
         small = small.checkpoint()
-        if _same_edges(small, current):
+        small_size = small.count()
+        # Both are sets: equal sizes and no edge of one missing from the other means no change.
+        if small_size == current_size and small.join(current, ["u", "v"], "left_anti").isEmpty():
             break
-        current = small
+        current, current_size = small, small_size
     else:
         raise RuntimeError("connected components did not converge")
     # Now every edge joins a vertex to its component's smallest vertex.
@@ -98,8 +136,14 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 1000) -> Data
     Returns an empty frame when ``source`` has no edge. Each round expands the
     frontier by one join and keeps only vertices not yet reached.
     """
+    coded, index = index_vertices(edges)
+    start = index.filter(F.col("vertex") == source).select(F.col("id").alias("vertex"))
+    return _decode(_bfs(coded, start, max_rounds), index, "vertex").select("vertex", "distance")
+
+
+def _bfs(edges: DataFrame, start: DataFrame, max_rounds: int) -> DataFrame:
     directed = both_directions(edges).checkpoint()
-    frontier = directed.filter(F.col("src") == source).select(F.col("src").alias("vertex")).distinct()
+    frontier = start
     reached = frontier.withColumn("distance", F.lit(0))
     if frontier.isEmpty():
         return reached
@@ -112,7 +156,7 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 1000) -> Data
             return reached
         reached = reached.unionByName(step.withColumn("distance", F.lit(level))).checkpoint()
         frontier = step
-    raise RuntimeError(f"search from {source} did not finish in {max_rounds} rounds")
+    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
@@ -125,6 +169,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     source once and checkpointed, so each round shuffles only the per-vertex
     contributions, never the edges.
     """
+    coded, index = index_vertices(edges)
+    return _decode(_pagerank(coded, damping, tolerance, max_rounds, partitions), index, "vertex") \
+        .select("vertex", "rank")
+
+
+def _pagerank(edges: DataFrame, damping: float, tolerance: float, max_rounds: int,
+              partitions: int | None) -> DataFrame:
     directed = both_directions(edges)
     n_parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     directed = directed.repartition(n_parts, "src").checkpoint()
@@ -148,7 +199,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """``vertex, triangles``: closed pairs of neighbours, for every vertex with an edge.
+    """``vertex, triangles``: closed pairs of neighbours, for every vertex with an edge."""
+    coded, index = index_vertices(edges)
+    return _decode(_triangle_counts(coded), index, "vertex").select("vertex", "triangles")
+
+
+def _triangle_counts(edges: DataFrame) -> DataFrame:
+    """Triangle counts per vertex on an edge list with ``src < dst``.
 
     Edges point from the endpoint ranked lower by (degree, id) to the higher
     one. Each triangle appears exactly once as a wedge at its lowest-ranked
@@ -205,6 +262,7 @@ def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int =
     still needs them; vertices whose k-th light candidate already beats every
     hub-only score skip this step. No hub neighbourhood is ever paired up.
     """
+    checkpoint_root(edges.sparkSession)
     directed = both_directions(edges).checkpoint()
     deg = directed.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
     heavy = _heavy_vertices(edges, deg, max_heavy).checkpoint()

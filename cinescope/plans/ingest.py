@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.functions.columns import DECIMAL, DIGITS, MISSING, is_malformed_number
+from cinescope.functions.columns import DECIMAL, DIGITS, is_malformed_number
 from cinescope.session import scratch_location
 from cinescope.sources import dumps, storage, typed
 from cinescope.sources.tsv import read_tsv

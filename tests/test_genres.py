@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, data, job, sql, ordered):
+def test_matches_its_sql(spark, request, data, job, sql, ordered):
     source = request.getfixturevalue(data)
     assert_same_rows(job(spark, source), source, sql, ordered=ordered)
 
