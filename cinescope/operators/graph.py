@@ -159,7 +159,7 @@ def _bfs(edges: DataFrame, start: DataFrame, max_rounds: int) -> DataFrame:
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 500, partitions: int | None = None) -> DataFrame:
     """``vertex, rank`` on an undirected graph without isolated vertices.
 
@@ -272,17 +272,19 @@ def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int =
     vmask = (deg.select("vertex").join(masks.withColumnRenamed("src", "vertex"), "vertex", "left")
              .select("vertex", F.coalesce("mask", F.lit(0).cast("bigint")).alias("mask"))).checkpoint()
 
-    # Pairs through light middles, generated once per unordered pair.
-    light = directed.join(bits.select(F.col("vertex").alias("src")), "src", "left_anti") \
-        .select(F.col("src").alias("m"), F.col("dst").alias("x"))
-    wedges = (light.join(light.select("m", F.col("x").alias("y")), "m").filter(F.col("x") < F.col("y"))
-              .groupBy(F.col("x").alias("p"), F.col("y").alias("q")).agg(F.count("*").alias("light")))
+    # Pairs through light middles, generated once per unordered pair; each
+    # endpoint carries its hub mask, so scoring needs no join on the pairs.
+    light = (directed.join(bits.select(F.col("vertex").alias("src")), "src", "left_anti")
+             .join(vmask.select(F.col("vertex").alias("dst"), "mask"), "dst")
+             .select(F.col("src").alias("m"), F.col("dst").alias("x"), F.col("mask").alias("mx")))
+    wedges = (light.join(light.select("m", F.col("x").alias("y"), F.col("mx").alias("my")), "m")
+              .filter(F.col("x") < F.col("y"))
+              .groupBy(F.col("x").alias("p"), F.col("y").alias("q"))
+              .agg(F.count("*").alias("light"), F.first("mx").alias("mp"), F.first("my").alias("mq")))
     wedges = wedges.join(edges.select(F.col("src").alias("p"), F.col("dst").alias("q")), ["p", "q"], "left_anti")
-    pairs = wedges.unionByName(wedges.select(F.col("q").alias("p"), F.col("p").alias("q"), "light"))
-    scored = (pairs.join(vmask.select(F.col("vertex").alias("p"), F.col("mask").alias("mp")), "p")
-              .join(vmask.select(F.col("vertex").alias("q"), F.col("mask").alias("mq")), "q")
-              .select("p", "q", (F.col("light") + F.bit_count(F.col("mp").bitwiseAND(F.col("mq"))))
-                      .cast("bigint").alias("common")))
+    common = (F.col("light") + F.bit_count(F.col("mp").bitwiseAND(F.col("mq")))).cast("bigint").alias("common")
+    scored = wedges.select("p", "q", common).unionByName(
+        wedges.select(F.col("q").alias("p"), F.col("p").alias("q"), common))
     best_light = top_k_per_group_columns(scored, "p", k).checkpoint()
 
     # Vertices whose hub-only candidates could still enter the top k.
