@@ -215,3 +215,19 @@ TITLES_BY_CODEC_SQL = f"""
 SELECT 'gzip' AS codec, * FROM ({INGEST_TITLES_SQL})
 UNION ALL SELECT 'bzip2' AS codec, * FROM ({INGEST_TITLES_SQL})
 """
+
+
+def titles_to_parquet(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert the title dump to typed Parquet row for row, with no shuffle.
+
+    Unlike ``ingest_titles`` nothing is de-duplicated or checked, so the plan is
+    a scan, a projection and a write: one task per input split and no
+    exchange, which is the cheapest way to make the dump columnar once.
+    """
+    output_dir = output_dir or scratch_location(spark, "titles-parquet")
+    raw = dumps.read_dump(spark, source_dir, dumps.TITLES).select(*dumps.TITLE_COLUMNS)
+    folder = storage.write_parquet(spark, typed.typed_titles(raw).to(typed.TITLES_SCHEMA), output_dir)
+    return spark.read.schema(typed.TITLES_SCHEMA).parquet(folder)
+
+
+TITLES_TO_PARQUET_SQL = INGEST_TITLES_SQL.replace("SELECT DISTINCT", "SELECT", 1)

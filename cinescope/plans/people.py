@@ -20,6 +20,7 @@ from cinescope.functions.columns import (FOUR_DIGITS, MISSING, acting_exact, act
                                          acting_substring, decade_of, distinct_items, mean_of_tenths,
                                          parse_int, parse_year, rating_tenths, split_items)
 from cinescope.functions.text import normalise_key
+from cinescope.operators.aggregates import collect_distinct, collect_ordered, count_and_mean, count_by
 from cinescope.operators.ranking import top_k, top_k_per_group
 from cinescope.sources import dumps, typed
 
@@ -33,14 +34,13 @@ def acting_credits(spark: SparkSession, source_dir: str, match: str = "exact") -
 
 
 def credit_counts(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("nconst").agg(F.count("*").alias("n"))
+    return count_by(credits, ["nconst"])
 
 
 def titles_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """All title ids each person is credited on, any category, sorted, repeats kept."""
     credits = dumps.credits(spark, source_dir, "nconst")
-    return (credits.groupBy("nconst").agg(F.sort_array(F.collect_list("tconst")).alias("titles"))
-            .orderBy("nconst"))
+    return collect_ordered(credits, "nconst", "tconst", "tconst", "titles").orderBy("nconst")
 
 
 TITLES_PER_PERSON_SQL = """
@@ -170,15 +170,14 @@ ACTOR_HITS_KNOWN_FOR_SQL = _best_linked_sql(_KNOWN_FOR_SQL, False, 10)
 def profile_actors(people: DataFrame, credits: DataFrame, ratings: DataFrame,
                    as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Name, age, rated acting credits and their mean rating per person with a birth year."""
-    per_person = (credits.join(ratings.select("tconst", rating_tenths("averageRating").alias("tenths")),
-                               "tconst")
-                  .groupBy("nconst").agg(F.count("*").alias("n"), F.sum("tenths").alias("tenths_sum")))
+    per_person = count_and_mean(credits.join(ratings.select("tconst", "averageRating"), "tconst"),
+                                "nconst", "averageRating", mean_name="meanRating")
     born = people.select("nconst", "primaryName", parse_year("birthYear").alias("birth"),
                          parse_year("deathYear").alias("death")).filter(F.col("birth").isNotNull())
     return per_person.join(born, "nconst").select(
         "nconst", "primaryName",
         (F.coalesce("death", F.lit(as_of_year)) - F.col("birth")).cast("int").alias("age"),
-        "n", mean_of_tenths(F.col("tenths_sum"), F.col("n")).alias("meanRating"))
+        "n", "meanRating")
 
 
 def actor_profiles(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -387,9 +386,9 @@ def people_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     people = dumps.people(spark, source_dir, "primaryName")
     keyed = people.select("nconst", normalise_key("primaryName").alias("name_key")) \
         .filter(F.col("name_key").isNotNull())
-    groups = keyed.groupBy("name_key").agg(F.count("*").alias("n_people"),
-                                           F.sort_array(F.collect_list("nconst")).alias("nconsts"))
-    return groups.filter(F.col("n_people") >= 2)
+    groups = collect_distinct(keyed, "name_key", "nconst", "nconsts") \
+        .withColumn("n_people", F.size("nconsts").cast("bigint"))
+    return groups.filter(F.col("n_people") >= 2).select("name_key", "n_people", "nconsts")
 
 
 def people_year_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
