@@ -87,3 +87,9 @@ def read_current_parquet(spark: SparkSession, base: str, schema=None) -> DataFra
         raise FileNotFoundError(f"no committed table under {base}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(folder)
+
+
+def child_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Sub-folders of ``base`` whose names start with ``prefix``, sorted by name."""
+    fs, pattern = _filesystem(spark, f"{base.rstrip('/')}/{prefix}*")
+    return sorted(str(s.getPath().toString()) for s in (fs.globStatus(pattern) or []))

@@ -94,28 +94,35 @@ def read_latest_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _batch_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    fs, pattern = storage._filesystem(spark, f"{output_dir.rstrip('/')}/batch=*")
-    return sorted(str(s.getPath().toString()) for s in (fs.globStatus(pattern) or []))
+    return storage.child_folders(spark, output_dir, "batch=")
 
 
-def apply_batch_to_catalog(catalog_dir: str):
-    """A ``foreachBatch`` sink that upserts a batch's usable updates into the stored catalogue."""
+def apply_batch_to_catalog(table_dir: str, compact_every: int):
+    """A ``foreachBatch`` sink that upserts a batch's usable updates into the stored catalogue.
+
+    Each batch appends only its newest update per title to the change log;
+    every ``compact_every`` batches the log is folded into a new base version.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        feed.merge_feed_into_catalog(batch.sparkSession, catalog_dir, batch)
+        spark = batch.sparkSession
+        feed.append_catalog_changes(spark, table_dir, batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            feed.compact_catalog(spark, table_dir, batch_id)
     return upsert
 
 
-def start_catalog_upsert(spark: SparkSession, source_path: str, checkpoint_dir: str, catalog_dir: str,
-                         files_per_batch: int | None = 1) -> StreamingQuery:
-    """Start applying the feed to the catalogue at ``catalog_dir``, batch by batch.
+def start_catalog_upsert(spark: SparkSession, source_path: str, checkpoint_dir: str, table_dir: str,
+                         files_per_batch: int | None = 1, compact_every: int = 4) -> StreamingQuery:
+    """Start applying the feed to the catalogue table at ``table_dir``, batch by batch.
 
-    The merge keeps the newest update per title by (event time, update id) and
-    is idempotent, so replaying a batch after a restart changes nothing and an
+    The table must have been started with ``feed.start_catalog_table``. The
+    merge keeps the newest update per title by (event time, update id) and is
+    idempotent, so replaying a batch after a restart changes nothing and an
     older update arriving late never overwrites a newer one.
     """
     updates = usable_updates(read_feed_stream(spark, source_path, files_per_batch))
     return (updates.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(apply_batch_to_catalog(catalog_dir)).trigger(availableNow=True).start())
+            .foreachBatch(apply_batch_to_catalog(table_dir, compact_every)).trigger(availableNow=True).start())
 
 
 def hourly_activity(stream: DataFrame) -> DataFrame:
