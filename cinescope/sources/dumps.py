@@ -3,9 +3,10 @@
 Each dump is a Parquet table whose columns hold the dump text unchanged. An
 exact repeat of a row is one record delivered twice, and rows sharing their key
 are always identical, so de-duplicating on the key after projecting only the
-needed columns gives the distinct rows while shuffling the fewest bytes. The
-aggregate also leaves its output hash-partitioned on the key, so a following
-join on that key needs no second exchange.
+needed columns gives the distinct rows while shuffling the fewest bytes. Spark
+plans this as a sort-based aggregate on the key, whose output is both
+hash-partitioned and sorted on the key: a following sort-merge join on that
+key needs neither a second exchange nor a second sort.
 """
 
 from __future__ import annotations
