@@ -55,6 +55,10 @@ def _batch_folder(output_dir: str, batch_id: int) -> str:
     return f"{output_dir}/batch={batch_id:012d}"
 
 
+LATEST_SCHEMA = ("tconst string, averageRating double, numVotes bigint, event_time timestamp, "
+                 "update_id bigint, n_updates bigint")
+
+
 def _write_batch(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.write_parquet(batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id)),
@@ -62,12 +66,32 @@ def _write_batch(output_dir: str):
     return write
 
 
+def _write_latest_batch(output_dir: str, compact_every: int):
+    """Sink of the latest-rating job: log the batch's changed rows, compact every few batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        storage.write_parquet(spark, batch.withColumn("batch_id", F.lit(batch_id)),
+                              _batch_folder(output_dir, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            table = read_latest_ratings(spark, output_dir, through_batch=batch_id)
+            storage.write_parquet(spark, table.withColumn("batch_id", F.lit(batch_id)),
+                                  f"{output_dir}/base/upto={batch_id + 1:012d}")
+    return write
+
+
 def start_latest_ratings(spark: SparkSession, source_path: str, checkpoint_dir: str, output_dir: str,
-                         files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the latest-rating table job; each batch writes the titles it changed."""
+                         files_per_batch: int | None = 1, available_now: bool = True,
+                         compact_every: int = 8) -> StreamingQuery:
+    """Start the latest-rating table job.
+
+    In update mode each batch emits the titles it changed, with their full
+    state; the sink logs those rows per batch and every ``compact_every``
+    batches folds the log into a new base, so readers never scan an
+    ever-growing number of batch folders.
+    """
     state = latest_rating_state(read_feed_stream(spark, source_path, files_per_batch))
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_batch(output_dir)))
+              .foreachBatch(_write_latest_batch(output_dir, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
@@ -78,14 +102,24 @@ def run_latest_ratings(spark: SparkSession, source_path: str, checkpoint_dir: st
     start_latest_ratings(spark, source_path, checkpoint_dir, output_dir, files_per_batch).awaitTermination()
 
 
-def read_latest_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The result table: each title's row from the last batch that changed it."""
-    batches = [storage.current_attempt(spark, f.rstrip("/")) for f in _batch_folders(spark, output_dir)]
-    batches = [b for b in batches if b is not None]
-    if not batches:
-        return spark.createDataFrame([], "tconst string, averageRating double, numVotes bigint, "
-                                         "event_time timestamp, update_id bigint, n_updates bigint")
-    rows = spark.read.parquet(*batches)
+def read_latest_ratings(spark: SparkSession, output_dir: str, through_batch: int | None = None) -> DataFrame:
+    """The result table: the newest base plus each title's row from the last later batch that changed it."""
+    parts, upto = [], 0
+    for folder in reversed(storage.child_folders(spark, f"{output_dir}/base", "upto=")):
+        bound = int(folder.rsplit("=", 1)[1])
+        attempt = storage.current_attempt(spark, folder)
+        if attempt is not None and (through_batch is None or bound <= through_batch + 1):
+            parts, upto = [attempt], bound
+            break
+    for folder in _batch_folders(spark, output_dir):
+        batch = int(folder.rsplit("=", 1)[1])
+        if batch >= upto and (through_batch is None or batch <= through_batch):
+            attempt = storage.current_attempt(spark, folder)
+            if attempt is not None:
+                parts.append(attempt)
+    if not parts:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    rows = spark.read.parquet(*parts)
     newest = F.max(F.struct("batch_id", "event_time", "update_id", "averageRating", "numVotes",
                             "n_updates")).alias("row")
     return (rows.groupBy("tconst").agg(newest)
