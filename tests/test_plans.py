@@ -55,3 +55,9 @@ def test_no_python_in_plain_jobs(spark, sf001, capsys):
     for job in (genres.genre_counts, ratings.best_title_per_year, people.actor_profiles, feed.rating_jumps):
         plan = plan_of(job(spark, sf001), capsys)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_type_folders_are_pruned(spark, sf001, capsys):
+    from cinescope.plans import catalog
+    plan = plan_of(catalog.catalog_by_type_folders(spark, sf001), capsys)
+    assert "PartitionFilters: [isnotnull(titleType" in plan and "(titleType#" in plan
