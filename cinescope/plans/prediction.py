@@ -36,7 +36,9 @@ def title_features(titles: DataFrame) -> DataFrame:
     runtime = parse_int("runtimeMinutes")
     return titles.select(
         "tconst",
-        F.coalesce("titleType", F.lit("")).alias("type"),
+        # Spark ML cannot name a category with an empty string.
+        F.when(F.coalesce(F.col("titleType"), F.lit("")) == "", F.lit("(missing)"))
+        .otherwise(F.col("titleType")).alias("type"),
         F.coalesce(decade_of(year).cast("string"), F.lit("none")).alias("decade"),
         F.coalesce(year, F.lit(0)).cast("double").alias("year"),
         F.coalesce(F.log1p(runtime), F.lit(-1.0)).alias("log_runtime"),
@@ -46,10 +48,6 @@ def title_features(titles: DataFrame) -> DataFrame:
         words("primaryTitle").alias("words"))
 
 
-def _rmse(df: DataFrame, prediction: str, label: str) -> float:
-    return df.agg(F.sqrt(F.avg((F.col(prediction) - F.col(label)) ** 2))).first()[0]
-
-
 def rating_model() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),

@@ -35,3 +35,11 @@ def test_genre_model_beats_majority_and_ignores_held_out_labels(spark, sf001):
                                 .otherwise(F.col("genres")))
     again, _ = prediction.predict_genres(blanked)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_models_run_on_rows_with_missing_fields(spark, odd):
+    titles = _titles(spark, odd)
+    scored, metrics = prediction.predict_genres(titles)
+    assert scored.count() == titles.count()
+    scored, metrics = prediction.predict_ratings(titles, typed.rated(spark, odd))
+    assert scored.filter("predicted_rating IS NULL").count() == 0
