@@ -1,14 +1,16 @@
 """Versioned, restart-safe table folders.
 
 A stored table lives under a base folder as a series of attempt folders. Each
-write goes to a new attempt; Spark's job commit leaves ``_SUCCESS`` in it only
-when every task finished. Readers take the newest committed attempt, so a
-write stopped halfway is never visible and a rerun replaces the table for its
-readers without deleting anything. Old attempts stay until an operator prunes
-them.
-
-File listing goes through the Hadoop FileSystem of the session, so the same
-code runs on local disk, HDFS or an object store.
+write goes to a new attempt folder; once Spark has committed it, one row
+(folder, tag, time) is appended to the table's ``_commits`` log, itself a
+small JSON dataset written by Spark. Readers take, per tag, the newest attempt
+in the log, so a write stopped halfway is never visible and a rerun replaces
+the table for its readers without deleting anything. Tags name independent
+parts of one table, such as micro-batches of a change log or base versions.
+Old attempts stay until an operator prunes them.
+
+Everything goes through the DataFrame reader and writer, so the same code runs
+on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -17,59 +19,72 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+COMMITS = "_commits"
+COMMIT_SCHEMA = "path string, tag long, committed string"
+UNTAGGED = -1
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hadoop_path
+def _stamp() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
+def new_attempt(base: str) -> str:
+    """A fresh attempt folder; names sort by creation time."""
+    return f"{base.rstrip('/')}/attempt-{_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, base: str, folder: str, tag: int) -> None:
+    row = spark.createDataFrame([(folder, tag, _stamp())], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}")
+
+
+def commits(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """``(tag, folder)`` of every committed attempt under ``base``, oldest first per tag."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{base.rstrip('/')}/{COMMITS}")
+        rows = log.select("tag", "committed", "path").collect()
+    except AnalysisException:
+        return []
+    return [(r.tag, r.path) for r in sorted(rows, key=lambda r: (r.tag, r.committed, r.path))]
+
+
+def latest_by_tag(spark: SparkSession, base: str) -> dict[int, str]:
+    """The newest committed attempt folder of each tag."""
+    newest: dict[int, str] = {}
+    for tag, folder in commits(spark, base):
+        newest[tag] = folder
+    return newest
 
 
 def committed_attempts(spark: SparkSession, base: str) -> list[str]:
     """Committed attempt folders under ``base``, oldest first."""
-    fs, pattern = _filesystem(spark, f"{base.rstrip('/')}/attempt-*/{SUCCESS_MARKER}")
-    statuses = fs.globStatus(pattern) or []
-    folders = sorted(str(s.getPath().getParent().toString()) for s in statuses)
-    return folders
+    return [folder for _, folder in commits(spark, base)]
 
 
 def current_attempt(spark: SparkSession, base: str) -> str | None:
-    attempts = committed_attempts(spark, base)
-    return attempts[-1] if attempts else None
+    """The newest committed untagged attempt, if any."""
+    return latest_by_tag(spark, base).get(UNTAGGED)
 
 
-def new_attempt(base: str) -> str:
-    """A fresh attempt folder; names sort by creation time."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{base.rstrip('/')}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def write_attempt(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
-    """Run ``write(folder)`` into a new attempt and return the folder."""
+def write_attempt(spark: SparkSession, base: str, write: Callable[[str], None], tag: int = UNTAGGED) -> str:
+    """Run ``write(folder)`` into a new attempt, then record the commit; return the folder."""
     folder = new_attempt(base)
     write(folder)
-    if not exists(spark, f"{folder}/{SUCCESS_MARKER}"):
-        raise RuntimeError(f"write to {folder} did not commit")
+    _commit(spark, base, folder, tag)
     return folder
 
 
 def write_parquet(spark: SparkSession, df: DataFrame, base: str,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, tag: int = UNTAGGED) -> str:
     def write(folder: str) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-    return write_attempt(spark, base, write)
+    return write_attempt(spark, base, write, tag)
 
 
 def write_text(spark: SparkSession, lines: DataFrame, base: str, compression: str | None = None) -> str:
@@ -87,9 +102,3 @@ def read_current_parquet(spark: SparkSession, base: str, schema=None) -> DataFra
         raise FileNotFoundError(f"no committed table under {base}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(folder)
-
-
-def child_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    """Sub-folders of ``base`` whose names start with ``prefix``, sorted by name."""
-    fs, pattern = _filesystem(spark, f"{base.rstrip('/')}/{prefix}*")
-    return sorted(str(s.getPath().toString()) for s in (fs.globStatus(pattern) or []))

@@ -51,10 +51,6 @@ def latest_rating_state(stream: DataFrame) -> DataFrame:
     return feed.latest_per_title(usable_updates(stream))
 
 
-def _batch_folder(output_dir: str, batch_id: int) -> str:
-    return f"{output_dir}/batch={batch_id:012d}"
-
-
 LATEST_SCHEMA = ("tconst string, averageRating double, numVotes bigint, event_time timestamp, "
                  "update_id bigint, n_updates bigint")
 
@@ -62,7 +58,7 @@ LATEST_SCHEMA = ("tconst string, averageRating double, numVotes bigint, event_ti
 def _write_batch(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.write_parquet(batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id)),
-                              _batch_folder(output_dir, batch_id))
+                              f"{output_dir}/batches", tag=batch_id)
     return write
 
 
@@ -71,11 +67,11 @@ def _write_latest_batch(output_dir: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         storage.write_parquet(spark, batch.withColumn("batch_id", F.lit(batch_id)),
-                              _batch_folder(output_dir, batch_id))
+                              f"{output_dir}/batches", tag=batch_id)
         if (batch_id + 1) % compact_every == 0:
             table = read_latest_ratings(spark, output_dir, through_batch=batch_id)
             storage.write_parquet(spark, table.withColumn("batch_id", F.lit(batch_id)),
-                                  f"{output_dir}/base/upto={batch_id + 1:012d}")
+                                  f"{output_dir}/base", tag=batch_id + 1)
     return write
 
 
@@ -103,20 +99,18 @@ def run_latest_ratings(spark: SparkSession, source_path: str, checkpoint_dir: st
 
 
 def read_latest_ratings(spark: SparkSession, output_dir: str, through_batch: int | None = None) -> DataFrame:
-    """The result table: the newest base plus each title's row from the last later batch that changed it."""
+    """The result table: the newest base plus each title's row from the last later batch that changed it.
+
+    A base tagged n holds the state after batches before n.
+    """
     parts, upto = [], 0
-    for folder in reversed(storage.child_folders(spark, f"{output_dir}/base", "upto=")):
-        bound = int(folder.rsplit("=", 1)[1])
-        attempt = storage.current_attempt(spark, folder)
-        if attempt is not None and (through_batch is None or bound <= through_batch + 1):
-            parts, upto = [attempt], bound
-            break
-    for folder in _batch_folders(spark, output_dir):
-        batch = int(folder.rsplit("=", 1)[1])
-        if batch >= upto and (through_batch is None or batch <= through_batch):
-            attempt = storage.current_attempt(spark, folder)
-            if attempt is not None:
-                parts.append(attempt)
+    bases = {tag: folder for tag, folder in storage.latest_by_tag(spark, f"{output_dir}/base").items()
+             if through_batch is None or tag <= through_batch + 1}
+    if bases:
+        upto = max(bases)
+        parts.append(bases[upto])
+    parts += [folder for batch, folder in sorted(storage.latest_by_tag(spark, f"{output_dir}/batches").items())
+              if batch >= upto and (through_batch is None or batch <= through_batch)]
     if not parts:
         return spark.createDataFrame([], LATEST_SCHEMA)
     rows = spark.read.parquet(*parts)
@@ -127,10 +121,6 @@ def read_latest_ratings(spark: SparkSession, output_dir: str, through_batch: int
                     "row.n_updates"))
 
 
-def _batch_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    return storage.child_folders(spark, output_dir, "batch=")
-
-
 def apply_batch_to_catalog(table_dir: str, compact_every: int):
     """A ``foreachBatch`` sink that upserts a batch's usable updates into the stored catalogue.
 
@@ -186,8 +176,7 @@ def start_hourly_activity(spark: SparkSession, source_path: str, checkpoint_dir:
 
 
 def read_hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    batches = [storage.current_attempt(spark, f) for f in _batch_folders(spark, output_dir)]
-    batches = [b for b in batches if b is not None]
+    batches = list(storage.latest_by_tag(spark, f"{output_dir}/batches").values())
     if not batches:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, n_updates bigint, "
                                          "n_titles bigint, mean_rating double")
