@@ -52,17 +52,21 @@ def degrees(edges: DataFrame) -> DataFrame:
     return both_directions(edges).groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
-def index_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def index_vertices(edges: DataFrame, ordered: bool = False) -> tuple[DataFrame, DataFrame]:
     """Dictionary-encode vertex ids as longs: ``(edges as src < dst longs, vertex -> id)``.
 
-    Long keys keep aggregates hash-based and comparisons cheap in iterative
-    algorithms. The ids are unique but carry no order; callers map results
-    back through the returned index, which is checkpointed so the ids stay
-    fixed if a stage is recomputed.
+    Long keys keep aggregates hash-based, comparisons cheap and shuffles small.
+    With ``ordered`` the codes follow the order of the original ids: they are
+    taken right after a global sort, whose range partitions are in order, so
+    ``monotonically_increasing_id`` grows with the id (gaps allowed). Callers
+    map results back through the returned index, which is checkpointed so the
+    codes stay fixed if a stage is recomputed.
     """
     checkpoint_root(edges.sparkSession)
     vertices = edges.select(F.col("src").alias("vertex")).union(edges.select(F.col("dst").alias("vertex"))) \
         .distinct()
+    if ordered:
+        vertices = vertices.orderBy("vertex")
     index = vertices.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     coded = (edges.join(index.select(F.col("vertex").alias("src"), F.col("id").alias("s")), "src")
              .join(index.select(F.col("vertex").alias("dst"), F.col("id").alias("d")), "dst")
@@ -228,14 +232,15 @@ def _triangle_counts(edges: DataFrame) -> DataFrame:
             .select("vertex", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
-def _heavy_vertices(edges: DataFrame, deg: DataFrame, max_heavy: int) -> DataFrame:
+def _heavy_vertices(edges: DataFrame, deg: DataFrame, max_heavy: int, divisor: int = 1) -> DataFrame:
     """``vertex, bit`` for the high-degree vertices whose neighbourhoods are not enumerated.
 
-    A vertex is heavy when its degree exceeds sqrt(2|E|), keeping at most
-    ``max_heavy`` of the highest degrees so each fits one bit of a long.
+    A vertex is heavy when its degree exceeds sqrt(2|E|) / ``divisor``,
+    keeping at most ``max_heavy`` of the highest degrees so each fits one bit
+    of a long.
     """
     n_edges = edges.count()
-    threshold = math.isqrt(2 * n_edges)
+    threshold = math.isqrt(2 * n_edges) // divisor
     ranked = deg.filter(F.col("degree") > threshold).orderBy(F.desc("degree"), "vertex").limit(max_heavy)
     # At most max_heavy rows reach this unpartitioned window.
     return ranked.select("vertex", (F.row_number().over(Window.orderBy(F.desc("degree"), "vertex")) - 1)
@@ -243,9 +248,22 @@ def _heavy_vertices(edges: DataFrame, deg: DataFrame, max_heavy: int) -> DataFra
 
 
 def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int = 62,
-                                 first_prefix: int = 16) -> DataFrame:
+                                 first_prefix: int = 16, heavy_divisor: int = 1) -> DataFrame:
     """``vertex, rank, suggestion, common``: per vertex, the ``k`` non-neighbours sharing most neighbours.
 
+    Runs on order-preserving long codes, so ties still break by the original
+    id, and decodes only the ``k`` rows per vertex at the end.
+    """
+    coded, index = index_vertices(edges, ordered=True)
+    ranked = _common_neighbour_suggestions(coded, k, max_heavy, first_prefix, heavy_divisor)
+    named = _decode(_decode(ranked.withColumnRenamed("suggestion", "q"), index, "vertex"), index, "q")
+    return named.select("vertex", "rank", F.col("q").alias("suggestion"), "common")
+
+
+def _common_neighbour_suggestions(edges: DataFrame, k: int, max_heavy: int, first_prefix: int,
+                                  heavy_divisor: int) -> DataFrame:
+    """The suggestions on vertex codes (see ``common_neighbour_suggestions``).
+
     Candidates are ranked by the number of common neighbours, then by id. The
     count splits by the kind of common neighbour m:
 
@@ -265,7 +283,7 @@ def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int =
     checkpoint_root(edges.sparkSession)
     directed = both_directions(edges).checkpoint()
     deg = directed.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    heavy = _heavy_vertices(edges, deg, max_heavy).checkpoint()
+    heavy = _heavy_vertices(edges, deg, max_heavy, heavy_divisor).checkpoint()
     bits = F.broadcast(heavy)  # at most max_heavy rows
     masks = (directed.join(bits.select(F.col("vertex").alias("dst"), "bit"), "dst")
              .groupBy("src").agg(F.bit_or(_bit_value(F.col("bit"))).alias("mask")))
