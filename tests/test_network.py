@@ -183,3 +183,25 @@ def test_suggestions_through_hubs(spark):
     got = {(r.vertex, r.rank): (r.suggestion, r.common)
            for r in graph.common_neighbour_suggestions(df, 10, first_prefix=2).collect()}
     assert got == want
+
+
+def test_graph_jobs_on_repeated_rows(spark, odd):
+    adj, actors = adjacency(odd)
+    parent = {a: a for a in actors}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for u, vs in adj.items():
+        for v in vs:
+            ru, rv = find(u), find(v)
+            if ru != rv:
+                parent[max(ru, rv)] = min(ru, rv)
+    sizes = Counter(find(a) for a in actors)
+    got = {r.nconst: (r.component, r.component_size)
+           for r in network.collaboration_components(spark, odd).collect()}
+    assert got == {a: (find(a), sizes[find(a)]) for a in actors}
+    triangles = {r.nconst: r.triangles for r in network.collaborator_triangles(spark, odd).collect()}
+    assert triangles == {u: sum(len(adj[v] & vs) for v in vs) // 2 for u, vs in adj.items() if vs}
