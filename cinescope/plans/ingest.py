@@ -46,15 +46,18 @@ def fail_on_problem(raw: DataFrame, problem: Column, table: str) -> DataFrame:
     return raw.filter(F.when(problem.isNotNull(), F.raise_error(message)).isNull())
 
 
-def _ingest(spark: SparkSession, raw: DataFrame, problem: Column | None, convert, table: str,
-            output_dir: str | None, strict: bool, keep_problem_rows: bool) -> DataFrame:
+def _ingest(spark: SparkSession, source_dir: str, raw: DataFrame, problem: Column | None, convert,
+            table: str, output_dir: str | None, strict: bool, keep_problem_rows: bool) -> DataFrame:
     output_dir = output_dir or scratch_location(spark, f"ingest-{table}")
     if problem is not None and strict:
         raw = fail_on_problem(raw, problem, table)
     source = raw.filter(problem.isNull()) if (problem is not None and not keep_problem_rows) else raw
     folder = storage.write_parquet(spark, convert(source), f"{output_dir}/{table}")
     if problem is not None and not strict:
-        quarantine = raw.withColumn("reason", problem).filter(F.col("reason").isNotNull())
+        # The problem depends on the row alone and copies are identical, so the
+        # few bad rows are picked before de-duplication and only they shuffle.
+        bad = dumps.distinct_rows(spark, source_dir, table, raw.columns, where=problem.isNotNull())
+        quarantine = bad.select(*raw.columns).withColumn("reason", problem)
         storage.write_parquet(spark, quarantine, f"{output_dir}/{table}_quarantine")
     return spark.read.parquet(folder)
 
@@ -63,7 +66,7 @@ def ingest_titles(spark: SparkSession, source_dir: str, output_dir: str | None =
                   strict: bool = False) -> DataFrame:
     """Typed titles, one per distinct title; malformed lines are kept and also quarantined."""
     raw = dumps.titles(spark, source_dir).select(*dumps.TITLE_COLUMNS)
-    return _ingest(spark, raw, title_problem(), typed.typed_titles, dumps.TITLES, output_dir,
+    return _ingest(spark, source_dir, raw, title_problem(), typed.typed_titles, dumps.TITLES, output_dir,
                    strict, keep_problem_rows=True)
 
 
@@ -85,7 +88,8 @@ def ingest_ratings(spark: SparkSession, source_dir: str, output_dir: str | None
     """Typed ratings; rows whose rating or vote count does not parse are quarantined."""
     raw = dumps.ratings(spark, source_dir).select(*dumps.RATING_COLUMNS)
     problem = F.when(~F.coalesce(typed.rating_parses(), F.lit(False)), F.lit("bad_number"))
-    return _ingest(spark, raw, problem, typed.typed_ratings, dumps.RATINGS, output_dir, strict, keep_problem_rows=False)
+    return _ingest(spark, source_dir, raw, problem, typed.typed_ratings, dumps.RATINGS, output_dir, strict,
+                   keep_problem_rows=False)
 
 
 INGEST_RATINGS_SQL = """
@@ -99,7 +103,7 @@ WHERE regexp_full_match(averageRating, '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
 def ingest_principals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed credits, one per distinct (tconst, ordering)."""
     raw = dumps.credits(spark, source_dir).select(*dumps.CREDIT_COLUMNS)
-    return _ingest(spark, raw, None, typed.typed_credits, dumps.CREDITS, output_dir, False, True)
+    return _ingest(spark, source_dir, raw, None, typed.typed_credits, dumps.CREDITS, output_dir, False, True)
 
 
 INGEST_PRINCIPALS_SQL = """
@@ -116,7 +120,7 @@ def ingest_people(spark: SparkSession, source_dir: str, output_dir: str | None =
                   strict: bool = False) -> DataFrame:
     """Typed people with list columns; rows with an unparsable year are also quarantined."""
     raw = dumps.people(spark, source_dir).select(*dumps.PEOPLE_COLUMNS)
-    return _ingest(spark, raw, person_problem(), typed.typed_people, dumps.PEOPLE, output_dir,
+    return _ingest(spark, source_dir, raw, person_problem(), typed.typed_people, dumps.PEOPLE, output_dir,
                    strict, keep_problem_rows=True)
 
 
@@ -132,29 +136,29 @@ FROM name_basics
 """
 
 
-def count_malformed(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
-                    people: DataFrame) -> DataFrame:
-    """Malformed rows per input table and reason, from distinct raw rows."""
-    parts = [
-        titles.select(F.lit(dumps.TITLES).alias("table_name"), title_problem().alias("reason")),
-        ratings.select(F.lit(dumps.RATINGS).alias("table_name"), rating_problem().alias("reason")),
-        credits.select(F.lit(dumps.CREDITS).alias("table_name"), credit_problem().alias("reason")),
-        people.select(F.lit(dumps.PEOPLE).alias("table_name"), person_problem().alias("reason")),
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return (union.filter(F.col("reason").isNotNull())
-            .groupBy("table_name", "reason").agg(F.count("*").alias("n")))
+PROBLEMS = {
+    dumps.TITLES: (dumps.TITLE_COLUMNS, title_problem),
+    dumps.RATINGS: (dumps.RATING_COLUMNS, rating_problem),
+    dumps.CREDITS: (["tconst", "ordering"], credit_problem),
+    dumps.PEOPLE: (["nconst", "birthYear", "deathYear"], person_problem),
+}
 
 
 def malformed_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Malformed input rows per table and reason, to accept or reject an ingest run."""
-    return count_malformed(
-        dumps.titles(spark, source_dir).select(*dumps.TITLE_COLUMNS),
-        dumps.ratings(spark, source_dir),
-        dumps.credits(spark, source_dir, "ordering"),
-        dumps.people(spark, source_dir, "birthYear", "deathYear"))
+    """Malformed input rows per table and reason, to accept or reject an ingest run.
+
+    A row's problem depends on the row alone and copies are identical, so each
+    table is filtered to its problem rows before de-duplication: only those
+    few rows are shuffled, not the whole dumps.
+    """
+    parts = []
+    for table, (columns, problem) in PROBLEMS.items():
+        bad = dumps.distinct_rows(spark, source_dir, table, columns, where=problem().isNotNull())
+        parts.append(bad.select(F.lit(table).alias("table_name"), problem().alias("reason")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("table_name", "reason").agg(F.count("*").alias("n"))
 
 
 _BAD_NUMBER = "({c} IS NOT NULL AND {c} <> '\\N' AND NOT regexp_full_match({c}, '[0-9]+'))"
@@ -186,7 +190,9 @@ SELECT table_name, reason, count(*)::BIGINT AS n FROM u WHERE reason IS NOT NULL
 def orphan_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings whose title is missing from the title dump, values as raw text."""
     known = dumps.read_dump(spark, source_dir, dumps.TITLES).select("tconst")
-    return dumps.ratings(spark, source_dir).join(known, "tconst", "left_anti")
+    # Orphans are few: find them among raw rows, then de-duplicate only those.
+    orphans = dumps.read_dump(spark, source_dir, dumps.RATINGS).join(known, "tconst", "left_anti")
+    return orphans.dropDuplicates(dumps.KEYS[dumps.RATINGS]).select(*dumps.RATING_COLUMNS)
 
 
 ORPHAN_RATINGS_SQL = """

@@ -336,7 +336,8 @@ SELECT cast_size, count(*)::BIGINT AS n_titles FROM s GROUP BY cast_size
 
 def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits naming a person or a title absent from the people or title dumps."""
-    credits = dumps.credits(spark, source_dir, "nconst")
+    # Orphans are few: flag raw credits, then de-duplicate only the flagged ones.
+    credits = dumps.read_dump(spark, source_dir, dumps.CREDITS).select("tconst", "ordering", "nconst")
     people_ids = dumps.read_dump(spark, source_dir, dumps.PEOPLE).select("nconst").distinct() \
         .withColumn("has_person", F.lit(True))
     title_ids = dumps.read_dump(spark, source_dir, dumps.TITLES).select("tconst").distinct() \
@@ -346,7 +347,7 @@ def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
                .when(F.col("has_person").isNull(), F.lit("person"))
                .when(F.col("has_title").isNull(), F.lit("title")))
     return (flagged.select("tconst", "ordering", "nconst", missing.alias("missing"))
-            .filter(F.col("missing").isNotNull()))
+            .filter(F.col("missing").isNotNull()).dropDuplicates(dumps.KEYS[dumps.CREDITS]))
 
 
 ORPHAN_CREDITS_SQL = """
@@ -393,7 +394,6 @@ def people_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def people_year_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """People whose birth or death year is unusable or implausible, first issue only."""
-    people = dumps.people(spark, source_dir, "birthYear", "deathYear")
     birth, death = F.col("birthYear"), F.col("deathYear")
     usable_birth, usable_death = birth.rlike(FOUR_DIGITS), death.rlike(FOUR_DIGITS)
     issue = (F.when((birth != MISSING) & ~usable_birth, F.lit("bad_birth_year"))
@@ -401,8 +401,9 @@ def people_year_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
              .when(usable_birth & usable_death & (death.cast("int") < birth.cast("int")),
                    F.lit("death_before_birth"))
              .when(usable_death & (birth == MISSING), F.lit("death_without_birth")))
-    return (people.select("nconst", "birthYear", "deathYear", issue.alias("issue"))
-            .filter(F.col("issue").isNotNull()))
+    # The issue depends on the row alone, so it is tested before de-duplication.
+    people = dumps.people(spark, source_dir, "birthYear", "deathYear", where=issue.isNotNull())
+    return people.select("nconst", "birthYear", "deathYear", issue.alias("issue"))
 
 
 PEOPLE_YEAR_ANOMALIES_SQL = """
