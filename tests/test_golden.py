@@ -167,3 +167,16 @@ def test_yearly_refresh_skips_finished_steps(spark, tiny, tmp_path):
     assert first == again == [(1994, 3), (2001, 1)]
     for step in ("catalog", "summary", "report"):
         assert len(storage.committed_attempts(spark, f"{out}/{step}")) == 1
+
+
+def test_yearly_refresh_resumes_after_a_stop(spark, tiny, tmp_path):
+    from cinescope.sources import storage
+    out = str(tmp_path / "resume")
+    # As if the chain had stopped right after its first step committed.
+    catalog.write_catalog(spark, tiny, f"{out}/catalog")
+    # A stopped write leaves an attempt folder without a commit record; readers ignore it.
+    spark.range(1).write.parquet(storage.new_attempt(f"{out}/summary"))
+    got = sorted(rows(catalog.yearly_catalog_refresh(spark, tiny, out), "year", "totalMovies"))
+    assert got == [(1994, 3), (2001, 1)]
+    assert [len(storage.committed_attempts(spark, f"{out}/{step}")) for step in ("catalog", "summary", "report")] \
+        == [1, 1, 1]
