@@ -11,9 +11,11 @@ its event time is never behind that watermark, so no on-time update is
 dropped as late, and the de-duplication state is evicted as time moves on.
 
 Exactly-once results come from the checkpoint plus idempotent sinks: every
-micro-batch writes a new attempt folder under its batch id, and readers take
-the newest committed attempt per batch. A batch replayed after a stop writes
-the same rows again into a fresh attempt, so nothing is lost or doubled.
+micro-batch writes a new attempt folder recorded under its batch id in the
+table's commit log, and readers take the newest committed attempt per batch.
+A batch replayed after a stop writes the same rows again into a fresh
+attempt, so nothing is lost or doubled. Every few batches the log is folded
+into a new base version, so readers never scan an ever-growing log.
 """
 
 from __future__ import annotations
