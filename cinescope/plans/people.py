@@ -508,3 +508,29 @@ def duplicate_title_candidates(spark: SparkSession, source_dir: str) -> DataFram
     groups = keyed.groupBy("title_key", "year", "titleType").agg(
         F.sort_array(F.collect_list("tconst")).alias("tconsts"), F.count("*").alias("n"))
     return groups.filter(F.col("n") >= 2).select("title_key", "year", "titleType", "tconsts", "n")
+
+
+def actor_rating_arc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per actor and release decade, the rated titles they act in and their mean rating.
+
+    Exact acting credits; each (actor, title) counts once however many billing
+    positions it has. Titles need a four-digit year and a rating that parses.
+    """
+    links = acting_credits(spark, source_dir, "exact").select("nconst", "tconst").distinct()
+    dated = dumps.titles(spark, source_dir, "startYear").select(
+        "tconst", decade_of(parse_year("startYear")).alias("decade")).filter(F.col("decade").isNotNull())
+    rated = dated.join(typed.rated(spark, source_dir).select("tconst", "averageRating"), "tconst")
+    arc = links.join(rated, "tconst").withColumn("key", F.struct("nconst", "decade"))
+    summary = count_and_mean(arc, "key", "averageRating", count_name="n_titles", mean_name="mean_rating")
+    return summary.select("key.nconst", "key.decade", "n_titles", "mean_rating")
+
+
+ACTOR_RATING_ARC_SQL = f"""
+WITH l AS (SELECT DISTINCT nconst, tconst FROM title_principals WHERE {_ACTING_EXACT_SQL}),
+t AS (SELECT DISTINCT tconst, startYear::INTEGER AS y FROM title_basics
+      WHERE regexp_full_match(startYear, '[0-9]{{4}}')),
+r AS ({_RATED_SQL})
+SELECT l.nconst, (t.y - t.y % 10)::INTEGER AS decade, count(*)::BIGINT AS n_titles,
+       sum(round(r.averageRating * 10)::BIGINT)::DOUBLE / (count(*) * 10)::DOUBLE AS mean_rating
+FROM l JOIN t USING (tconst) JOIN r USING (tconst) GROUP BY 1, 2
+"""

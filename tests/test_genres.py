@@ -13,6 +13,7 @@ CASES = [
     (genres.genre_rating_summary, genres.GENRE_RATING_SUMMARY_SQL, False),
     (genres.year_type_counts, genres.YEAR_TYPE_COUNTS_SQL, False),
     (genres.genre_share_by_decade, genres.GENRE_SHARE_BY_DECADE_SQL, False),
+    (genres.genre_pair_lift, genres.GENRE_PAIR_LIFT_SQL, False),
 ]
 
 

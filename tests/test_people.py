@@ -28,6 +28,7 @@ CASES = [
     (people.profession_counts, people.PROFESSION_COUNTS_SQL, False),
     (people.director_ratings, people.DIRECTOR_RATINGS_SQL, False),
     (people.title_type_runtime_stats, people.TITLE_TYPE_RUNTIME_STATS_SQL, False),
+    (people.actor_rating_arc, people.ACTOR_RATING_ARC_SQL, False),
 ]
 
 
