@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "path string, tag long, committed string"
@@ -37,8 +38,10 @@ def new_attempt(base: str) -> str:
 
 
 def _commit(spark: SparkSession, base: str, folder: str, tag: int) -> None:
-    row = spark.createDataFrame([(folder, tag, _stamp())], COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}")
+    # One row built in the JVM from literals: no Python data to ship.
+    row = spark.range(0, 1, 1, 1).select(F.lit(folder).alias("path"), F.lit(tag).cast("long").alias("tag"),
+                                          F.lit(_stamp()).alias("committed"))
+    row.write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}")
 
 
 def commits(spark: SparkSession, base: str) -> list[tuple[int, str]]:
