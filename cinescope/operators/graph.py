@@ -80,54 +80,53 @@ def _decode(df: DataFrame, index: DataFrame, column: str) -> DataFrame:
         .drop(column).withColumnRenamed(f"_{column}", column)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component`` (smallest id in the component) for vertices with an edge.
 
     Contraction runs on long vertex codes; the component's smallest original
     id is then one ``min`` per component.
     """
     coded, index = index_vertices(edges)
-    labels = _star_contraction(coded, max_rounds)
-    named = _decode(labels, index, "vertex")
-    smallest = named.groupBy("component").agg(F.min("vertex").alias("name"))
+    named = _decode(star_components(coded), index, "vertex").checkpoint()
+    smallest = named.groupBy("component").agg(F.min("vertex").alias("name")).checkpoint()
     return named.join(smallest, "component").select("vertex", F.col("name").alias("component"))
 
 
-def _star_contraction(edges: DataFrame, max_rounds: int) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
     """``vertex, component`` (smallest code) by alternating large-star and small-star contraction.
 
-    Each round is two aggregations and joins, the edge set only shrinks, and
-    the graph becomes one star per component around its smallest vertex in
-    O(log^2 n) rounds.
+    ``edges`` holds long codes ``src, dst``. Each round is two aggregations and
+    joins, the edge set only shrinks, and the graph becomes one star per
+    component around its smallest vertex in O(log^2 n) rounds. Rounds go on
+    until nothing changes. Star centres are hot keys; the minima are
+    checkpointed before they are joined, so both join sides are plain shuffles
+    that adaptive execution can split.
     """
+    checkpoint_root(edges.sparkSession)
     # Edges are kept as (u, v) with u > v throughout.
-    current = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")) \
+    current = edges.filter(F.col("src") != F.col("dst")) \
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")) \
         .distinct().checkpoint()
     current_size = current.count()
-    for _ in range(max_rounds):
+    while current_size:
         directed = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: every larger neighbour of u attaches to the smallest of u's closed neighbourhood.
         smallest = directed.groupBy("u").agg(F.min("v").alias("m")) \
-            .select("u", F.least("u", "m").alias("m"))
+            .select("u", F.least("u", "m").alias("m")).checkpoint()
         # Repeats here are harmless: the small star takes minima and de-duplicates its output.
-        large = (directed.filter(F.col("v") > F.col("u")).join(smallest, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        directed = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lower = (directed.filter(F.col("v") > F.col("u")).join(smallest, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v"))).checkpoint()
         # Small star: u and its smaller neighbours attach to the smallest of them.
-        lower = directed.filter(F.col("v") < F.col("u"))
-        smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         small = (lower.join(smallest, "u").select(F.col("v").alias("u"), "m")
                  .unionByName(smallest.select("u", "m"))
                  .filter(F.col("u") != F.col("m"))
-                 .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())
-        small = small.checkpoint()
+                 .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct()).checkpoint()
         small_size = small.count()
         # Both are sets: equal sizes and no edge of one missing from the other means no change.
         if small_size == current_size and small.join(current, ["u", "v"], "left_anti").isEmpty():
             break
         current, current_size = small, small_size
-    else:
-        raise RuntimeError("connected components did not converge")
     # Now every edge joins a vertex to its component's smallest vertex.
     members = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
