@@ -16,7 +16,7 @@ documents into components of which the smallest id stays.
    member with the most company in all its buckets, usually the original of a
    family of copies. That is linear in the bucket, however large.
 4. Only members of buckets that still hold several components are compared
-   with each other, on a 256-value sketch inside the join, which passes on
+   with each other, on a 512-value sketch inside the join, which passes on
    pairs that may reach the threshold.
 5. Every candidate pair is confirmed on the full shingle sets.
 
@@ -42,7 +42,7 @@ from cinescope.operators.graph import star_components
 from cinescope.session import scratch_location
 
 CHUNKS, WIDTH, ERRORS = 6, 5, 1
-SKETCH_VALUES = 256
+SKETCH_VALUES = 512
 _SEEDS = mix(np.arange(1, 2 * SKETCH_VALUES + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIPS, _FACTORS = _SEEDS[:SKETCH_VALUES, None], _SEEDS[SKETCH_VALUES:, None] | np.uint32(1)
 SKETCH = [f"sketch{i}" for i in range(SKETCH_VALUES // 32)]
@@ -190,15 +190,16 @@ def _labelled_rows(documents: DataFrame, id_col: str, text_col: str, shingle_wor
         _profiles(shingle_words), f"id {id_type}, row long, n_shingles long, node long, keys array<long>, {sketch}"),
         folder, "profiles")
 
-    nodes = (profiles.filter("n_shingles > 0").select("node", "keys", *SKETCH).dropDuplicates(["node"])
-             .select("node", F.explode("keys").alias("key"), *SKETCH))
-    nodes = _stored(nodes, folder, "keys")
-    shared = _stored(nodes.groupBy("key").agg(F.count("*").alias("company")).filter("company > 1"), folder, "buckets")
-    members = _stored(nodes.join(shared, "key"), folder, "members")
+    nodes = _stored(profiles.filter("n_shingles > 0").select("node", "keys", *SKETCH).dropDuplicates(["node"]),
+                    folder, "nodes")
+    keyed = nodes.select("node", F.posexplode("keys").alias("place", "key"))
+    shared = _stored(keyed.groupBy("key").agg(F.count("*").alias("company")).filter("company > 1"), folder, "buckets")
+    members = _stored(keyed.join(shared, "key"), folder, "members")
+    company = members.groupBy("node").agg(F.sum("company").alias("company"))
+    nodes = _stored(nodes.join(company, "node"), folder, "accompanied")
 
-    company = _stored(members.groupBy("node").agg(F.sum("company").alias("company")), folder, "company")
-    ranked = members.drop("company").join(company, "node")
-    leaders = _stored(ranked.groupBy("key").agg(F.max(F.struct("company", "node", *SKETCH)).alias("leader"))
+    members = _stored(members.drop("company").join(nodes.drop("keys"), "node"), folder, "sketched")
+    leaders = _stored(members.groupBy("key").agg(F.max(F.struct("company", "node", *SKETCH)).alias("leader"))
                       .select("key", "leader.*").drop("company"), folder, "leaders")
     near = sketch_distance("m", "l") <= furthest_sketch(threshold)
     to_leader = (members.alias("m").join(leaders.alias("l"), (F.col("m.key") == F.col("l.key"))
@@ -208,13 +209,15 @@ def _labelled_rows(documents: DataFrame, id_col: str, text_col: str, shingle_wor
     links = _stored(_confirmed(to_leader, profiles, documents, shingle_words, threshold, folder, "leader"),
                     folder, "leader-links")
 
-    grouped = _stored(_with_component(members.select("key", "node", *SKETCH), links), folder, "grouped")
+    grouped = _stored(_with_component(members.select("key", "node", "place"), links), folder, "grouped")
     open_keys = _stored(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                         .filter("low < high").select("key"), folder, "open-buckets")
-    rest = _stored(grouped.join(open_keys, "key", "left_semi"), folder, "open-members")
+    rest = _stored(grouped.join(open_keys, "key", "left_semi").join(nodes.drop("company"), "node"), folder, "open-members")
+    # Two members meet in every bucket they share; only the first of these passes them on.
+    met_before = F.arrays_overlap(F.slice("m.keys", F.lit(1), F.col("m.place")), F.slice("l.keys", F.lit(1), F.col("m.place")))
     across = (rest.alias("m").join(rest.alias("l"), (F.col("m.key") == F.col("l.key"))
                                    & (F.col("m.node") < F.col("l.node"))
-                                   & (F.col("m.component") != F.col("l.component")) & near)
+                                   & (F.col("m.component") != F.col("l.component")) & near & ~met_before)
               .select(F.col("m.node").alias("a"), F.col("l.node").alias("b")).distinct()
               .join(to_leader, ["a", "b"], "left_anti"))
     across = _stored(across, folder, "other-pairs")
