@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -100,11 +101,17 @@ def _lists(ids: list[list[int]]) -> pa.LargeListArray:
                                          pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(bounds[-1]))))
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that words met before stay known."""
+    return Encoder(tokenizer_json)
+
+
 def _encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
     """Sends the tokenizer's definition to the tasks, which need not see the file."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    return lambda: Encoder(definition.value)
+    return lambda: _shared_encoder(definition.value)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
