@@ -175,7 +175,7 @@ def _sampled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
-                       per_label: int = 1000, family_of: dict[str, str] | None = None) -> LanguageModel:
+                       per_label: int = 500, family_of: dict[str, str] | None = None) -> LanguageModel:
     """Learn from about ``per_label`` rows of each label, drawn by a hash of the text."""
     labelled = labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")) \
         .filter("label IS NOT NULL AND text IS NOT NULL")
