@@ -3,13 +3,15 @@
     python -m cinescope genres.top_genre_per_decade /data/dumps /data/out/top_genre_per_decade
 
 The job is ``<plans module>.<function>``. The result is written as Parquet
-into a new committed attempt under the output folder; earlier attempts stay.
+into a new committed attempt under the output folder; earlier attempts stay. A
+job that stores several outputs itself gets the folder and can resume there.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from cinescope.session import build_session
 from cinescope.sources import storage
@@ -25,7 +27,11 @@ def main(argv: list[str] | None = None) -> str:
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"cinescope.plans.{module_name}"), function_name)
     spark = build_session(master=args.master)
-    folder = storage.write_parquet(spark, job(spark, args.tables), args.output)
+    if "output_dir" in inspect.signature(job).parameters:
+        job(spark, args.tables, output_dir=args.output)
+        folder = args.output
+    else:
+        folder = storage.write_parquet(spark, job(spark, args.tables), args.output)
     print(folder)
     return folder
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # The dump's missing-value marker: a backslash followed by a capital N.
 MISSING = "\\N"
 
-# Number formats accepted when parsing dump text.
-DIGITS = r"^[0-9]+$"
-FOUR_DIGITS = r"^[0-9]{4}$"
-DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Number formats accepted when parsing dump text; \z also refuses a trailing line end.
+DIGITS = r"^[0-9]+\z"
+FOUR_DIGITS = r"^[0-9]{4}\z"
+DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Credit categories that count as acting under exact matching.
 ACTING_CATEGORIES = ("actor", "actress")

@@ -15,6 +15,7 @@ has at most about sqrt(2|E|) outgoing edges.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def star_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(roots).distinct()
 
 
-def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
+def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
     """``vertex, distance`` for vertices reachable from ``source`` (distance 0 included).
 
     Returns an empty frame when ``source`` has no edge. Each round expands the
@@ -141,16 +142,16 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 1000) -> Data
     """
     coded, index = index_vertices(edges)
     start = index.filter(F.col("vertex") == source).select(F.col("id").alias("vertex"))
-    return _decode(_bfs(coded, start, max_rounds), index, "vertex").select("vertex", "distance")
+    return _decode(_bfs(coded, start), index, "vertex").select("vertex", "distance")
 
 
-def _bfs(edges: DataFrame, start: DataFrame, max_rounds: int) -> DataFrame:
+def _bfs(edges: DataFrame, start: DataFrame) -> DataFrame:
     directed = both_directions(edges).checkpoint()
     frontier = start
     reached = frontier.withColumn("distance", F.lit(0))
     if frontier.isEmpty():
         return reached
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = (frontier.join(directed, frontier["vertex"] == directed["src"])
                 .select(F.col("dst").alias("vertex")).distinct()
                 .join(reached.select("vertex"), "vertex", "left_anti"))
@@ -159,11 +160,10 @@ def _bfs(edges: DataFrame, start: DataFrame, max_rounds: int) -> DataFrame:
             return reached
         reached = reached.unionByName(step.withColumn("distance", F.lit(level))).checkpoint()
         frontier = step
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_rounds: int = 500, partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None) -> DataFrame:
     """``vertex, rank`` on an undirected graph without isolated vertices.
 
     Power iteration of rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u)/deg(u),
@@ -173,12 +173,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     contributions, never the edges.
     """
     coded, index = index_vertices(edges)
-    return _decode(_pagerank(coded, damping, tolerance, max_rounds, partitions), index, "vertex") \
+    return _decode(_pagerank(coded, damping, tolerance, partitions), index, "vertex") \
         .select("vertex", "rank")
 
 
-def _pagerank(edges: DataFrame, damping: float, tolerance: float, max_rounds: int,
-              partitions: int | None) -> DataFrame:
+def _pagerank(edges: DataFrame, damping: float, tolerance: float, partitions: int | None) -> DataFrame:
     directed = both_directions(edges)
     n_parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     directed = directed.repartition(n_parts, "src").checkpoint()
@@ -186,7 +185,7 @@ def _pagerank(edges: DataFrame, damping: float, tolerance: float, max_rounds: in
     n_vertices = deg.count()
     base = (1.0 - damping) / n_vertices
     ranks = deg.select("vertex", "degree", F.lit(1.0 / n_vertices).alias("rank"))
-    for _ in range(max_rounds):
+    while True:
         share = ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
         incoming = (directed.join(share, "src").groupBy(F.col("dst").alias("vertex"))
                     .agg(F.sum("share").alias("incoming")))
@@ -196,9 +195,8 @@ def _pagerank(edges: DataFrame, damping: float, tolerance: float, max_rounds: in
                    .checkpoint())
         change = updated.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
         ranks = updated.drop("previous")
-        if change is not None and change < tolerance:
-            break
-    return ranks.select("vertex", "rank")
+        if change is None or change < tolerance:
+            return ranks.select("vertex", "rank")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

@@ -203,7 +203,7 @@ WHERE NOT EXISTS (SELECT 1 FROM title_basics t WHERE t.tconst = r.tconst)
 
 def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Typed titles, one per distinct title, from tab-separated dump files (plain, gzip or bzip2)."""
-    raw = read_tsv(spark, path, dumps.TITLE_COLUMNS).dropDuplicates(["tconst"])
+    raw = read_tsv(spark, path, dumps.TITLE_COLUMNS, ("titleType", "primaryTitle", "originalTitle")).dropDuplicates(["tconst"])
     return typed.typed_titles(raw)
 
 

@@ -49,7 +49,9 @@ def commits(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(f"{base.rstrip('/')}/{COMMITS}")
         rows = log.select("tag", "committed", "path").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [(r.tag, r.path) for r in sorted(rows, key=lambda r: (r.tag, r.committed, r.path))]
 

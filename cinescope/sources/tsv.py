@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 from cinescope.functions.columns import MISSING
 
 
-def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows of a dump with a header line, every field as its raw text."""
+def read_tsv(spark: SparkSession, path: str, columns: list[str], text_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a dump with a header line, every field as its raw text.
+
+    In ``text_columns`` the missing-value marker is read as NULL; elsewhere parsing decides.
+    """
     header = "\t".join(columns)
     lines = spark.read.text(path).filter(F.col("value") != header)
     fields = F.split(F.col("value"), "\t", -1)
-    return lines.select(*[F.get(fields, i).alias(name) for i, name in enumerate(columns)])
+    values = {name: F.get(fields, i) for i, name in enumerate(columns)}
+    return lines.select(*[(F.nullif(value, F.lit(MISSING)) if name in text_columns else value).alias(name)
+                          for name, value in values.items()])
 
 
 def tsv_line(columns: list[str | Column]) -> Column:
-    """Fields joined by tabs; a NULL field and those after it are left off, like a short line."""
+    """Fields joined by tabs; trailing NULLs are left off, like a short line, others print the missing-value marker."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return F.concat_ws("\t", *cols)
+    used = F.greatest(F.lit(0), *[F.when(c.isNotNull(), F.lit(i)) for i, c in enumerate(cols, 1)])
+    return F.array_join(F.slice(F.array(*[tsv_field(c) for c in cols]), F.lit(1), used), "\t")
 
 
 def tsv_field(c: Column) -> Column:

@@ -180,3 +180,10 @@ def test_yearly_refresh_resumes_after_a_stop(spark, tiny, tmp_path):
     assert got == [(1994, 3), (2001, 1)]
     assert [len(storage.committed_attempts(spark, f"{out}/{step}")) for step in ("catalog", "summary", "report")] \
         == [1, 1, 1]
+
+
+def test_yearly_refresh_sees_new_dumps(spark, tiny, sf001, tmp_path):
+    out = str(tmp_path / "changed")
+    catalog.yearly_catalog_refresh(spark, tiny, out).collect()
+    fresh = catalog.yearly_catalog_refresh(spark, sf001, str(tmp_path / "fresh")).count()
+    assert catalog.yearly_catalog_refresh(spark, sf001, out).count() == fresh > 2
