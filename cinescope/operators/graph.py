@@ -213,7 +213,9 @@ def _triangle_counts(edges: DataFrame) -> DataFrame:
     vertex, found by pairing that vertex's outgoing edges and checking the
     closing edge with a join.
     """
-    deg = degrees(edges)
+    checkpoint_root(edges.sparkSession)
+    # Stored first, so that the joins below can split a vertex with very many edges.
+    deg = degrees(edges).checkpoint()
     ranked = (edges.join(deg.select(F.col("vertex").alias("src"), F.col("degree").alias("ds")), "src")
               .join(deg.select(F.col("vertex").alias("dst"), F.col("degree").alias("dd")), "dst"))
     src_lower = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))

@@ -13,7 +13,7 @@ row per person. Only the global top ten is broadcast, a size fixed by ``k``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinescope.functions.columns import (FOUR_DIGITS, MISSING, acting_exact, acting_profession,
@@ -22,6 +22,7 @@ from cinescope.functions.columns import (FOUR_DIGITS, MISSING, acting_exact, act
 from cinescope.functions.text import normalise_key
 from cinescope.operators.aggregates import collect_distinct, collect_ordered, count_and_mean, count_by
 from cinescope.operators.ranking import top_k, top_k_per_group
+from cinescope.session import checkpoint_root
 from cinescope.sources import dumps, typed
 
 AS_OF_YEAR = 2021
@@ -33,13 +34,22 @@ def acting_credits(spark: SparkSession, source_dir: str, match: str = "exact") -
     return dumps.credits(spark, source_dir, "nconst", where=predicate).select("tconst", "ordering", "nconst")
 
 
+def credited_titles(spark: SparkSession, source_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct ``nconst, tconst`` of credits, shuffled once by title, which also serves a join with titles."""
+    credits = dumps.read_dump(spark, source_dir, dumps.CREDITS)
+    credits = credits if where is None else credits.filter(where)
+    return credits.select("nconst", "tconst").repartition("tconst").distinct()
+
+
 def credit_counts(credits: DataFrame) -> DataFrame:
     return count_by(credits, ["nconst"])
 
 
 def titles_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """All title ids each person is credited on, any category, sorted, repeats kept."""
-    credits = dumps.credits(spark, source_dir, "nconst")
+    # One shuffle by range serves the removal of repeats, the lists and the final order.
+    credits = (dumps.read_dump(spark, source_dir, dumps.CREDITS).select("nconst", "tconst", "ordering")
+               .repartitionByRange("nconst").distinct())
     return collect_ordered(credits, "nconst", "tconst", "tconst", "titles").orderBy("nconst")
 
 
@@ -53,9 +63,9 @@ def top_actors(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` people with most acting credits; names are attached after the cut."""
     best = top_k(credit_counts(acting_credits(spark, source_dir, "substring")),
                  [F.desc("n"), F.asc("nconst")], k, rank_col=None)
-    names = dumps.people(spark, source_dir, "primaryName")
-    # The cut leaves at most k rows, so broadcasting them is bounded by k.
-    return (names.join(F.broadcast(best), "nconst")
+    # The cut leaves at most k rows, so broadcasting them is bounded by k, and only their people are de-duplicated.
+    names = dumps.read_dump(spark, source_dir, dumps.PEOPLE).select("nconst", "primaryName")
+    return (names.join(F.broadcast(best), "nconst").dropDuplicates(["nconst"])
             .select("nconst", "primaryName", "n").orderBy(F.desc("n"), F.asc("nconst")))
 
 
@@ -260,7 +270,7 @@ GENERATION_TOP_ACTOR_IDS_SQL = _generation_sql(_ACTING_SUBSTRING_SQL, False)
 
 def person_career_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last release year and number of dated titles of every credited person."""
-    links = dumps.credits(spark, source_dir, "nconst").select("nconst", "tconst").distinct()
+    links = credited_titles(spark, source_dir)
     dated = dumps.titles(spark, source_dir, "startYear").select(
         "tconst", parse_year("startYear").alias("year")).filter(F.col("year").isNotNull())
     spans = links.join(dated, "tconst").groupBy("nconst").agg(
@@ -283,7 +293,7 @@ FROM l JOIN t USING (tconst) GROUP BY nconst
 
 def person_top_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     """The genre each actor works in most, over distinct titles of exact acting credits."""
-    links = acting_credits(spark, source_dir, "exact").select("nconst", "tconst").distinct()
+    links = credited_titles(spark, source_dir, acting_exact())
     genres = dumps.titles(spark, source_dir, "genres").select(
         "tconst", distinct_items("genres").alias("genres")).filter(F.size("genres") > 0)
     per_title = links.join(genres, "tconst")
@@ -338,8 +348,10 @@ def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits naming a person or a title absent from the people or title dumps."""
     # Orphans are few: flag raw credits, then de-duplicate only the flagged ones.
     credits = dumps.read_dump(spark, source_dir, dumps.CREDITS).select("tconst", "ordering", "nconst")
+    # Stored first: only a join without an aggregate on its key can split a person with very many credits.
+    checkpoint_root(spark)
     people_ids = dumps.read_dump(spark, source_dir, dumps.PEOPLE).select("nconst").distinct() \
-        .withColumn("has_person", F.lit(True))
+        .withColumn("has_person", F.lit(True)).checkpoint()
     title_ids = dumps.read_dump(spark, source_dir, dumps.TITLES).select("tconst").distinct() \
         .withColumn("has_title", F.lit(True))
     flagged = credits.join(people_ids, "nconst", "left").join(title_ids, "tconst", "left")
@@ -440,8 +452,7 @@ FROM e GROUP BY profession
 
 def director_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per director: rated directed titles, their mean rating and total votes, with the name."""
-    directed = dumps.credits(spark, source_dir, "nconst", where=F.col("category") == "director") \
-        .select("nconst", "tconst").distinct()
+    directed = credited_titles(spark, source_dir, F.col("category") == "director")
     title_ids = dumps.titles(spark, source_dir).select("tconst")
     rated = title_ids.join(typed.rated(spark, source_dir), "tconst")
     per_director = directed.join(rated, "tconst").groupBy("nconst").agg(
@@ -516,7 +527,7 @@ def actor_rating_arc(spark: SparkSession, source_dir: str) -> DataFrame:
     Exact acting credits; each (actor, title) counts once however many billing
     positions it has. Titles need a four-digit year and a rating that parses.
     """
-    links = acting_credits(spark, source_dir, "exact").select("nconst", "tconst").distinct()
+    links = credited_titles(spark, source_dir, acting_exact())
     dated = dumps.titles(spark, source_dir, "startYear").select(
         "tconst", decade_of(parse_year("startYear")).alias("decade")).filter(F.col("decade").isNotNull())
     rated = dated.join(typed.rated(spark, source_dir).select("tconst", "averageRating"), "tconst")

@@ -61,7 +61,8 @@ def distinct_rows(spark: SparkSession, source_dir: str, table: str,
         df = df.filter(where)
     if columns is not None:
         df = df.select(*key, *[c for c in columns if c not in key])
-    return df.dropDuplicates(key)
+    # Partitioned by the first key column alone, rows also suit a following join on it.
+    return (df.repartition(key[0]) if len(key) > 1 else df).dropDuplicates(key)
 
 
 def titles(spark: SparkSession, source_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
