@@ -36,29 +36,41 @@ from cinescope.session import scratch_location
 MEMO_SIZE = 700_000
 SLICE_CHARS = 4_000_000
 LIMIT_BLOCK = 4096
-_SPACE_BY_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] "
+# Texts with a space next to other white space, or with the mark that is put between words and punctuation.
+_NOT_BY_WORD = r" [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] |\x00"
+_CUT = "\x00"
+_LETTER_THEN_MARK = r"(\p{L})([!-&(-/:-@\[-`{-~])"
 
 
 class Encoder:
     """Encodes texts with a byte-level tokenizer, each different word of a slice only once.
 
     Such a tokenizer never joins two words across the single space between
-    them, so a text's ids are those of its words, each with the space before
-    it. Texts with longer runs of white space are encoded as they are.
+    them, nor a letter and the punctuation after it. So a text's ids are those
+    of its words, each with the space before it, and of what follows a word.
+    Texts with longer runs of white space are encoded as they are.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[str, list[int]] = {}
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # How the tokenizer spells a space and the letters of Latin scripts.
+        self.spelling = {code: split(chr(code))[0][0] for code in range(0x250) if code == 32 or chr(code).isalpha()}
 
     def _ids(self, parts: list[str]) -> list[list[int]]:
         if len(self.memo) > MEMO_SIZE:
             self.memo = {}
-        memo, split, model = self.memo, self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        memo, split, tokenize = self.memo, self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        spelling = self.spelling
         for part in parts:
             if part not in memo:
-                memo[part] = [token.id for piece, _ in split(part) for token in model.tokenize(piece)]
+                # A word of Latin letters is a single piece.
+                if part[1:].isalpha() and ord(part[0]) in spelling and max(part) < "\u0250":
+                    memo[part] = [token.id for token in tokenize(part.translate(spelling))]
+                else:
+                    memo[part] = [token.id for piece, _ in split(part) for token in tokenize(piece)]
         return [memo[part] for part in parts]
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
@@ -73,7 +85,7 @@ class Encoder:
             first = last
 
     def _slice(self, texts: pa.Array) -> pa.LargeListArray:
-        whole = pc.match_substring_regex(texts, _SPACE_BY_SPACE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, _NOT_BY_WORD).to_numpy(zero_copy_only=False)
         order = np.argsort(np.concatenate((np.flatnonzero(~whole), np.flatnonzero(whole))))
         rest = self.tokenizer.encode_batch_fast(texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False)
         encoded = pa.chunked_array([self._by_word(texts.filter(pa.array(~whole))), _lists([e.ids for e in rest])])
@@ -82,11 +94,12 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.LargeListArray:
         if not len(texts):
             return _lists([])
+        texts = pc.replace_substring_regex(texts, pattern=_LETTER_THEN_MARK, replacement=rf"\1 {_CUT}\2")
         parts = pc.split_pattern(texts, " ")
         bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))))
         flat = parts.flatten()
         words, opening = flat.dictionary_encode(), flat.take(pa.array(bounds[:-1])).dictionary_encode()
-        spaced = self._ids([" " + word for word in words.dictionary.to_pylist()])
+        spaced = self._ids([word[1:] if word.startswith(_CUT) else " " + word for word in words.dictionary.to_pylist()])
         table = _lists(spaced + self._ids(opening.dictionary.to_pylist()))
         places = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         places[bounds[:-1]] = opening.indices.to_numpy(zero_copy_only=False) + len(spaced)
