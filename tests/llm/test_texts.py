@@ -139,3 +139,13 @@ def test_encoder_handles_slices():
     ids = [i.as_py() for part in encoder.encode(pa.array(ODD_TEXTS)) for i in part]
     tokenizer = Tokenizer.from_file(TOKENIZER)
     assert ids == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
+
+
+def test_encoder_equals_whole_texts_on_mixed_characters():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    marks = ["a", "é", "ª", "Ж", "中", "1", "²", "'s", "'", ",", ".", "_", "&", " ", "\n", "\r\n", "́", "\x00", "n't"]
+    pick = np.random.default_rng(5)
+    texts = ["".join(pick.choice(marks, int(pick.integers(0, 12)))) for _ in range(5000)]
+    ids = [row for part in encoder.encode(pa.array(texts)) for row in part.to_pylist()]
+    assert ids == [found.ids for found in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
