@@ -9,11 +9,15 @@ the host, not for each page.
    ``body/div.post-#``.
 2. Spark adds up the votes per host and path. The best path of a host is the
    deepest one that holds most of the text its pages have.
-3. Pages are read again and give the text of the blocks below the winning
-   path. A page that lacks it falls back to its own best container.
+3. Pages are read again. The winning path, or the page's own best container
+   where it is missing, tells where the article is. The text is that of the whole
+   article: of the outermost container around this place that is an ``article``,
+   or has the title or running text of its own.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments never count as text, wherever they stand.
+reader comments never count as text, wherever they stand. Some of them are known
+by a class, id or role only. Such a name is ignored where the element holds
+the article.
 
 Odd input: a NULL or empty page gives empty text, and so does one without
 running text. Unclosed and wrongly nested tags are closed by what follows.
@@ -26,6 +30,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +40,7 @@ from cinescope.session import scratch_location
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
                      r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACES = re.compile(r"\s+")
 _DIGITS = re.compile(r"\d+")
 
@@ -46,43 +51,87 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split())
 NOT_CONTENT = set("nav header footer aside form button select dialog menu head".split())
-# Words in a class, id or role that mark an element as something other than the article.
+# Classes, ids and roles that mark an element as something other than the article.
 NOT_CONTENT_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent cookie cookies discussion disqus footer gdpr header masthead menu modal nav navbar navigation
     newsletter notice notices pagination popup promo promoted promotion related replies reply respond search share sharing
     sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Words that may stand beside these in one name, as in "site-footer"; others change its meaning, as in "has-sidebar".
+NAME_FILLERS = set("""area articles bar block bottom box buttons container form global inner left links list main page posts
+    primary right secondary section signup site slot top wrap wrapper""".split())
+# Ids of other elements, such as headings and sections, are the targets of links into the article.
+NAMED_BY_ID = set("div ul ol table td".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An open element on the left ends where one of the tags on the right begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}, "option": {"option"}}
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """``(class, is something other than content)`` of an element's attributes."""
-    first, other = "", False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), next(filter(None, values), "")
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            other = True
-        if name == "class" and value.split():
-            first = _DIGITS.sub("#", value.split()[0])
-        if name in ("class", "id", "role"):
-            other = other or any(p.lower() in NOT_CONTENT_NAMES for p in _NAME_PARTS.findall(value))
-    return first, other
-
-
-def blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
-    """``(path, text, linked characters)`` of every block of possible content, in page order."""
-    page = page or ""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, hidden from content
+def _is_other(name: str) -> bool:
+    """Whether a class, id or role as a whole names something other than the article."""
+    words = {word.lower() for word in _NAME_PARTS.findall(name)}
+    return not words.isdisjoint(NOT_CONTENT_NAMES) and words <= NOT_CONTENT_NAMES | NAME_FILLERS
+
+
+def _names(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """``(class, is hidden, is named as something other than content)`` of an element."""
+    values = {name.lower(): next(filter(None, value), "") for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    classes = values.get("class", "").split()
+    names = classes + values.get("role", "").split()
+    if tag in NAMED_BY_ID and "section" not in classes:
+        names.append(values.get("id", ""))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    return _DIGITS.sub("#", classes[0]) if classes else "", hidden, any(map(_is_other, names))
+
+
+class Block(NamedTuple):
+    """A paragraph, heading or the like."""
+
+    path: str
+    text: str
+    linked: int  # characters inside links
+    is_title: bool
+    inside: tuple[int, ...]  # elements around it that are named as something other than content
+
+    @property
+    def worth(self) -> int:
+        """Characters of running text, links counting against them."""
+        return len(self.text) - 2 * self.linked
+
+
+def blocks(page: str | None) -> list[Block]:
+    """Every block of possible content, in page order."""
+    articles: list[tuple[int, ...]] = []
+    found = list(_all_blocks(page or "", articles))
+    shares: dict[int, int] = {}
+    everything = 0
+    for block in found:
+        everything += max(block.worth, 0)
+        for element in block.inside:
+            shares[element] = shares.get(element, 0) + max(block.worth, 0)
+    if not shares:
+        return found
+    # An element holds the article if every article and title is in it with most of the running text. On pages
+    # without any of these it must have nearly all text, as readers' comments can be longer than an article.
+    marks = articles + [block.inside for block in found if block.is_title and block.worth > 0]
+    around = set(marks[0]).intersection(*marks[1:]) if marks else set(shares)
+    least = everything / 2 if marks else everything * 0.9
+    others = {element for element, share in shares.items() if element not in around or share <= least}
+    return [block for block in found if others.isdisjoint(block.inside)]
+
+
+def _all_blocks(page: str, articles: list[tuple[int, ...]]) -> Iterator[Block]:
+    """Blocks outside of what its tag or attributes hide; adds to ``articles`` what is around each article."""
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, hidden from content, named elements around
     parts: list[str] = []
     linked = in_link = place = 0
 
-    def finished() -> Iterator[tuple[str, str, int]]:
+    def finished() -> Iterator[Block]:
         nonlocal linked
         text = _SPACES.sub(" ", "".join(parts)).strip()
         if text:
-            yield stack[-1][1] if stack else "", text, linked
+            tag, path, _, inside = stack[-1] if stack else ("", "", False, ())
+            yield Block(path, text, linked, tag == "h1", inside)
         parts.clear()
         linked = 0
 
@@ -125,12 +174,18 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
                 stack.pop()
         in_link += tag == "a"
         if tag not in VOID and tag in BLOCKS | NOT_CONTENT:
-            name, other = _names(attributes) if attributes else ("", False)
-            _, path, hidden = stack[-1] if stack else ("", "", False)
+            name, unseen, other = _names(tag, attributes) if attributes else ("", False, False)
+            _, path, hidden, inside = stack[-1] if stack else ("", "", False, ())
             if tag in CONTAINERS:
                 path = f"{path}/{tag}.{name}" if name else f"{path}/{tag}"
             # A template may label the whole page; only elements inside it are taken out.
-            stack.append((tag, path, hidden or tag in NOT_CONTENT or other and tag not in ("body", "html", "main", "article")))
+            labels_page = tag in ("body", "html", "main", "article")
+            if other and not labels_page:
+                inside += (place,)
+            hidden = hidden or tag in NOT_CONTENT or unseen and not labels_page
+            if tag in ("main", "article") and not hidden:
+                articles.append(inside)
+            stack.append((tag, path, hidden, inside))
     take(len(page))
     yield from finished()
 
@@ -138,10 +193,10 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
 def container_scores(page: str | None) -> dict[str, int]:
     """Characters of running text below each container path, less what is linked."""
     scores: dict[str, int] = {}
-    for path, text, linked in blocks(page):
-        worth = len(text) - 2 * linked
+    for block in blocks(page):
+        path = block.path
         while path:
-            scores[path] = scores.get(path, 0) + worth
+            scores[path] = scores.get(path, 0) + block.worth
             path = path.rpartition("/")[0]
     return scores
 
@@ -156,14 +211,32 @@ def below(path: str, root: str) -> bool:
     return path == root or path.startswith(root + "/")
 
 
+def whole_article(found: list[Block], path: str) -> str:
+    """The outermost container around ``path`` that is an article, or has the title or running text of its own."""
+    own = {block.path for block in found if block.worth > 0}
+    titles = [block.path for block in found if block.is_title and block.worth > 0]
+    root, inner = path, path
+    in_article = _is_article(path, "article")
+    while inner:
+        outer = inner.rpartition("/")[0]
+        has_title = any(below(t, outer) for t in titles) and not any(below(t, root) for t in titles)
+        if outer in own or has_title or _is_article(outer, "article") or not in_article and _is_article(outer, "main"):
+            root = outer
+        in_article = in_article or _is_article(outer, "article")
+        inner = outer
+    return root
+
+
+def _is_article(path: str, tag: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] == tag
+
+
 def main_text(page: str | None, host_path: str | None) -> str:
-    """Blocks below the host's path, or below the page's own best container where it has none."""
-    found = list(blocks(page))
-    chosen = [text for path, text, _ in found if host_path and below(path, host_path)]
-    if not chosen:
-        own = best_path(container_scores(page))
-        chosen = [text for path, text, _ in found if below(path, own)]
-    return "\n\n".join(chosen)
+    """The article around the host's path, or around the page's own best container where it has none."""
+    found = blocks(page)
+    path = host_path if host_path and any(below(block.path, host_path) for block in found) else best_path(container_scores(page))
+    root = whole_article(found, path)
+    return "\n\n".join(block.text for block in found if below(block.path, root))
 
 
 def host_of(url_col: str) -> Column:

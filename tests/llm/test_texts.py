@@ -123,6 +123,26 @@ def test_main_text(page, want):
     assert html_text.main_text(page, None) == want
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>T</h1><p>lead</p><section id='discussion'><h2 id='related-work'>Work</h2><p>more</p></section></article>",
+     "T lead Work more"),
+    ("<body><div class='content has-sidebar'><p>text</p><div class='sidebar-left'>x</div></div><div class='site-footer'>f</div>",
+     "text"),
+    ("<div class='promo'><article><p>all of the text</p></article></div><p>after</p>", "all of the text after"),
+    ("<div style='overflow: hidden' data-role='search'><p>text</p></div><div hidden>x</div>", "text"),
+    ("<article><h1>T</h1><p>lead</p><div class='body'><p>" + "long " * 50 + "</p></div></article>", "T lead " + "long " * 50),
+    ("<div><div class='top'><h1>T</h1><p>lead</p></div><div class='body'><p>" + "long " * 50 + "</p></div></div>",
+     "T lead " + "long " * 50)])
+def test_whole_article_is_kept(page, want):
+    assert html_text.main_text(page, None).split() == want.split()
+
+
+def test_title_and_lead_above_the_host_path_are_kept(spark):
+    page = "<body><article><h1>Title</h1><p>lead</p><div class='body'><p>" + "long running text " * 20 + "</p></div></article></body>"
+    pages = spark.createDataFrame([(i, f"https://h.example/{i}", page) for i in range(3)], "page_id long, url string, html string")
+    assert all(r.text.startswith("Title\n\nlead\n\nlong") for r in html_text.extract_text(pages).collect())
+
+
 def test_pages_follow_their_host(spark):
     full = "<body><div class=note>{0}</div><div class='post p-{1}'><p>" + "long running text " * 20 + "</p></div></body>"
     short = "<body><div class=note>" + "aside text " * 9 + "</div><div class='post p-3'><p>tiny</p></div></body>"
