@@ -19,6 +19,7 @@ rows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -48,12 +49,14 @@ class Encoder:
     Such a tokenizer never joins two words across the single space between
     them, nor a letter and the punctuation after it. So a text's ids are those
     of its words, each with the space before it, and of what follows a word.
-    Texts with longer runs of white space are encoded as they are.
+    Texts with longer runs of white space, or with a token that was added to
+    the vocabulary as a whole, such as an end mark, are encoded as they are.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_by_word = "|".join([_NOT_BY_WORD, *added])
         self.memo: dict[str, list[int]] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         # How the tokenizer spells a space and the letters of Latin scripts.
@@ -85,7 +88,7 @@ class Encoder:
             first = last
 
     def _slice(self, texts: pa.Array) -> pa.LargeListArray:
-        whole = pc.match_substring_regex(texts, _NOT_BY_WORD).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.not_by_word).to_numpy(zero_copy_only=False)
         order = np.argsort(np.concatenate((np.flatnonzero(~whole), np.flatnonzero(whole))))
         rest = self.tokenizer.encode_batch_fast(texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False)
         encoded = pa.chunked_array([self._by_word(texts.filter(pa.array(~whole))), _lists([e.ids for e in rest])])

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from cinescope.llm import decontamination, html_text, language_id, pseudonyms, quality, token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD_TEXTS = ["", None, " ", "a  b", "a   b\n", "x \n y", "I'll don't  é ñ", "a\tb c", " lead", "trail ", "n\n\nl x", "Ünï 12 34"]
+ODD_TEXTS = ["", None, " ", "a  b", "a   b\n", "x \n y", "I'll don't  é ñ", "a\tb c", " lead", "trail ", "n\n\nl x", "Ünï 12 34",
+             "one<|endoftext|>two", "<|endoftext|>", "a <|endoftext|> b"]
 
 
 def test_best_distance_equals_dynamic_programming():
@@ -71,7 +72,7 @@ def test_quality_scores_odd_texts(spark):
 
 
 def test_token_files_hold_direct_encoding(spark):
-    rows = [(i * 7 % 12, text) for i, text in enumerate(ODD_TEXTS)]
+    rows = [(i * 7 % len(ODD_TEXTS), text) for i, text in enumerate(ODD_TEXTS)]
     folder = token_files.scratch_location(spark, "tokens")
     token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, TOKENIZER)
     index = {r.doc_id: tuple(r)[1:] for r in token_files.read_token_index(spark, folder).collect()}
