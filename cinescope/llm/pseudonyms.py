@@ -32,7 +32,12 @@ IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d(])\(?\d{3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d(?<sep>[./])\d\d\k<sep>(?:19|20)\d\d(?!\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+# Card numbers in the usual groups: unbroken, 4-6-5 or by fours. A number beside an unbroken one is not part of it.
+# Groups of four can have others beside them, such as an expiry date or a security code; check digits tell them apart.
+USUAL_CARD = (r"(?<!\d)(?<!\D-)(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+              r"|\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{3}(?![\d-]|[ .]\d{3}[ .-]\d{4}(?!\d)))?)(?!\d|-\D|-\d\d-\d\d(?!\d))")
+# In any other groups, unless a usual card number begins among them.
+CARD = rf"{USUAL_CARD}|(?<![\d-])(?!\d(?:[ -]?\d){{0,11}}[ -]{USUAL_CARD})\d(?:[ -]?\d){{12,18}}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 
 ROUNDS = 8
@@ -96,10 +101,30 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_card(number: Column) -> Column:
+    return check_digit(F.substr(number, F.lit(1), F.length(number) - 1)) == F.right(number, F.lit(1))
+
+
 def _card(found: Column, key: str) -> Column:
-    payload, last = F.substr(found, F.lit(1), F.length(found) - 1), F.right(found, F.lit(1))
-    changed = permuted_text(payload, key, "card")
-    return F.when(check_digit(payload) == last, F.concat(changed, check_digit(changed))).otherwise(found)
+    """``found`` with a new card number, or with one for each that its groups of four digits contain."""
+    def changed(number: Column) -> Column:
+        payload = permuted_text(F.substr(number, F.lit(1), F.length(number) - 1), key, "card")
+        return F.element_at(F.transform(F.array(payload), lambda p: F.concat(p, check_digit(p))), 1)
+
+    def turn(state: Column, _: Column) -> Column:
+        """Moves a card number, or else a single group or separator, from the rest to what is done."""
+        fours = r"^\d{4}(?:[ -]\d{4}){3}"
+        numbers = F.array(*[F.regexp_extract(state["rest"], pattern, 0) for pattern in (fours + r"[ -]\d{3}$", fours)])
+        card = F.get(F.filter(numbers, _is_card), F.lit(0))
+        taken = F.coalesce(card, F.regexp_extract(state["rest"], r"^(?:\d+|[ -])", 0))
+        return F.struct(F.concat(state["done"], F.coalesce(changed(card), taken)).alias("done"),
+                        F.substr(state["rest"], F.length(taken) + 1).alias("rest"))
+
+    groups = F.regexp_extract_all(found, F.lit(r"\d+|[ -]"), F.lit(0))
+    start = F.struct(F.lit("").alias("done"), found.alias("rest"))
+    return (F.when((F.length(F.regexp_replace(found, r"\D", "")) <= 19) & _is_card(found), changed(found))
+            .when(found.rlike(r"^\d{4}(?:[ -]\d{4}){3,}"), F.aggregate(groups, start, turn, lambda s: s["done"]))
+            .otherwise(found))
 
 
 def _address(found: Column, key: str) -> Column:

@@ -108,6 +108,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[-5:] == old[-5:] and second != "card 4041-8949-7460-8795"
 
 
+def test_card_numbers_beside_short_numbers_are_replaced(spark):
+    # Made-up card numbers; the last two have no valid check digit.
+    card, fours = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"{card} 12/27", f"12 {card}", f"{card}-123", f"{fours} 123", f"{fours} 12/27", f"2027 {fours}",
+             f"{fours} 1227", f"{fours} {fours}", "3782 822463 10005 1234", f"{card} 1999-12-31", "41111 11111 111111 x"]
+    kept = ["4111111111111112 123", "1234 5678 9012 3456 7"]
+    frame = spark.createDataFrame([(t,) for t in texts + kept], "text string")
+    new = [r.text for r in pseudonyms.pseudonymise(frame, "key").collect()]
+    assert new[len(texts):] == kept
+    assert not [t for t, n in zip(texts, new) if card in n or fours in n or "822463" in n or t == n]
+    assert [n[-4:] for n in new[:2]] == [" 123", "2/27"] and new[4].endswith(" 123") and new[6].startswith("2027 ")
+    assert [len(t) for t in texts] == [len(n) for n in new[:len(texts)]] and new[8][:19] == new[8][20:]
+
+
 def test_permuted_numbers_are_a_permutation(spark):
     values = spark.range(0, 150 * 487, 1, 4).select(pseudonyms.permuted_number(pseudonyms.F.col("id"), (150, 487), "k", "d").alias("v"))
     assert values.distinct().count() == 150 * 487
