@@ -12,14 +12,18 @@ Items are sent to the tasks in blocks of at most ``BLOCK_CHARS`` characters,
 one pass over the documents each, so a benchmark collection of any size works
 with bounded memory. Documents are never shuffled.
 
-Odd input: NULL texts and items, and items with fewer than ``least_chars``
-letters and digits (which would match by chance), match nothing. Repeated items
+Items with fewer than ``least_chars`` characters must occur unchanged and as
+whole words. Those too short to identify a text, such as a single word, would
+match by chance: they are not searched for, and a warning names their ids.
+
+Odd input: NULL texts and items match nothing. Repeated items
 with one id count once a document; repeated documents give repeated rows. A
 table without rows gives no matches.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 
@@ -32,12 +36,25 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 BLOCK_CHARS = 20_000_000
 _OTHER = re.compile(r"[\W_]+")
+_UNSPACED = "\u2e80"  # Chinese and Japanese, which put no spaces between words, begin here.
+_log = logging.getLogger(__name__)
 
 
 def normalised(text: str | None) -> str:
     return _OTHER.sub(" ", text.lower()).strip() if text else ""
 
 
+def identifies(item: str) -> bool:
+    """Whether a normalised item is long enough not to occur by chance: three words, or eight characters without spaces."""
+    return len(item) >= 12 and item.count(" ") >= 2 or sum(char >= _UNSPACED for char in item) >= 8
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of a normalised text goes on across ``start`` or ``end``."""
+    return all(not 0 < place < len(text) or " " in text[place - 1:place + 1] or max(text[place - 1:place + 1]) >= _UNSPACED
+               for place in (start, end))
+
+
 def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
     """``(offset, piece)`` for ``budget + 1`` pieces of nearly equal length."""
     for i in range(budget + 1):
@@ -74,11 +91,12 @@ def best_distance(masks: dict[str, int], length: int, text: str) -> int:
 class ItemFinder:
     """Finds normalised items in texts; built once in every task."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float) -> None:
+    def __init__(self, items: list[tuple[object, str]], error_rate: float, least_chars: int) -> None:
+        self.least_chars = least_chars
         self.items = []
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (item_id, text) in enumerate(items):
-            budget = int(error_rate * len(text))
+            budget = int(error_rate * len(text)) if len(text) >= least_chars else 0
             masks: dict[str, int] = {}
             for place, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << place
@@ -106,6 +124,10 @@ class ItemFinder:
                 if found.get(item_id) == 0 or tried.get(number) == start:
                     continue
                 tried[number] = start
+                if len(item) < self.least_chars:
+                    if whole_words(text, start, end + 1):
+                        found[item_id] = 0
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[item_id] = 0
                     continue
@@ -122,9 +144,11 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_chars: int)
     rows = benchmark.select(F.col(id_col), F.col(text_col)).filter(F.col(text_col).isNotNull())
     for item_id, text in rows.toLocalIterator():
         text = normalised(text)
-        if len(text) >= least_chars:
+        if len(text) >= least_chars or identifies(text):
             block.append((item_id, text))
             size += len(text)
+        else:
+            _log.warning("Benchmark item %s is too short to be searched for", item_id)
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -132,9 +156,10 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_chars: int)
         yield block
 
 
-def _finder(spark: SparkSession, block: list[tuple[object, str]], error_rate: float) -> Callable[[], ItemFinder]:
+def _finder(spark: SparkSession, block: list[tuple[object, str]], error_rate: float,
+            least_chars: int) -> Callable[[], ItemFinder]:
     sent = spark.sparkContext.broadcast(block)
-    return lambda: ItemFinder(sent.value, error_rate)
+    return lambda: ItemFinder(sent.value, error_rate, least_chars)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,7 +174,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_col: str =
     narrow = documents.select(id_col, text_col)
     result = None
     for block in _blocks(benchmark, item_id_col, item_text_col, least_chars):
-        finder = _finder(spark, block, error_rate)
+        finder = _finder(spark, block, error_rate, least_chars)
 
         def run(batches: Iterator[pa.RecordBatch], finder: Callable[[], ItemFinder] = finder) -> Iterator[pa.RecordBatch]:
             search = finder()
@@ -175,7 +200,7 @@ def without_benchmarks(documents: DataFrame, benchmark: DataFrame, text_col: str
     """The rows of ``documents`` that contain no benchmark item, with all their columns."""
     place = documents.columns.index(text_col)
     for block in _blocks(benchmark, item_id_col, item_text_col, least_chars):
-        finder = _finder(documents.sparkSession, block, error_rate)
+        finder = _finder(documents.sparkSession, block, error_rate, least_chars)
 
         def run(batches: Iterator[pa.RecordBatch], finder: Callable[[], ItemFinder] = finder) -> Iterator[pa.RecordBatch]:
             search = finder()

@@ -41,6 +41,17 @@ def test_benchmark_items_are_found_within_the_budget(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).collect() == []
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark, caplog):
+    docs = spark.createDataFrame([(1, "Quiz: what is the capital of France?"), (2, "What is the capital of Frances"),
+                                  (3, "what is the capitol of France"), (4, "问题:法国的首都是哪座城市?答案")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "What is the capital of France?"), (6, "capital"), (7, "法国的首都是哪座城市")],
+                                  "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 5, 0), (4, 7, 0)]
+    assert [r.args for r in caplog.records if r.name == decontamination.__name__] == [(6,)]
+    assert sorted(r.doc_id for r in decontamination.without_benchmarks(docs, items).collect()) == [2, 3]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language_id.document_languages(spark, sf001).filter("held_out").join(documents, "doc_id").collect()
