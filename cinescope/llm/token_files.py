@@ -28,7 +28,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -234,6 +234,19 @@ def context_limits(histogram: DataFrame) -> DataFrame:
         .alias("truncated_tokens"))
 
 
+def truncated_totals(limits: DataFrame, lengths: list[int]) -> DataFrame:
+    """``context_limit, truncated_tokens`` for any given lengths, from the rows of ``context_limits``."""
+    def tokens(length: int) -> Column:
+        below = F.max(F.when(F.col("context_limit") <= length, F.struct("context_limit", "truncated_tokens", "longer_documents")))
+        # Below the shortest document, all documents are cut at the limit.
+        everything = F.max(F.col("documents") + F.col("longer_documents"))
+        return F.coalesce(below["truncated_tokens"] + (length - below["context_limit"]) * below["longer_documents"],
+                          length * everything, F.lit(0))
+
+    answers = F.array(*[F.struct(F.lit(n).cast("long").alias("context_limit"), tokens(n).alias("truncated_tokens")) for n in lengths])
+    return limits.agg(answers.alias("answers")).select(F.inline("answers"))
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

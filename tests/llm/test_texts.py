@@ -104,6 +104,14 @@ def test_context_limits_equal_direct_sums(spark):
         assert row.total_tokens == sum(lengths)
 
 
+def test_truncated_totals_of_any_limit(spark):
+    lengths, limits = [3, 3, 10, 5000, 9000], [1, 3, 2048, 4096, 5000, 10000]
+    histogram = spark.createDataFrame([(n,) for n in lengths], "length long").groupBy("length").count() \
+        .withColumnRenamed("count", "documents")
+    found = token_files.truncated_totals(token_files.context_limits(histogram), limits).collect()
+    assert [tuple(r) for r in found] == [(limit, sum(min(n, limit) for n in lengths)) for limit in limits]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = ("+1 (017) 555-7713, ab.42@mail.example.com 4041894974608795 and 4041894974608795; born 1999-12-31 or 31.12.1999 "
