@@ -94,6 +94,49 @@ def test_token_files_hold_direct_encoding(spark):
         start += len(ids)
 
 
+def test_documents_start_where_the_stream_before_them_ends(spark):
+    # Made-up texts: one is very long, and files hold three documents each, so that runs fill several files.
+    texts = {i: "word " * (i % 7) + "x" * (i % 3) for i in range(300)} | {151: "A long text, é! " * 60_000}
+    folder = token_files.scratch_location(spark, "tokens")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        frame = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, ids string")
+        token_files.write_token_files(frame, folder, TOKENIZER)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    index = {r.doc_id: r for r in token_files.read_token_index(spark, folder).collect()}
+    tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
+    for doc_id in sorted(texts):
+        size = len(tokenizer.encode(texts[doc_id], add_special_tokens=False).ids) + 1
+        assert (index[doc_id].start, index[doc_id].n_tokens) == (start, size)
+        start += size
+
+
+def test_runs_are_ordered_by_number(spark):
+    rows = spark.createDataFrame([(99_999, 0, 5), (100_000, 0, 7), (9, 0, 2), (100_000, 7, 1)],
+                                 "run int, run_start long, n_tokens long")
+    found = {(r.run, r.run_start): r.start for r in token_files.stream_starts(rows).collect()}
+    assert found == {(9, 0): 0, (99_999, 0): 2, (100_000, 0): 7, (100_000, 7): 14}
+
+
+def test_token_files_of_no_documents(spark):
+    folder = token_files.scratch_location(spark, "tokens")
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    token_files.write_token_files(nothing, folder, TOKENIZER)
+    assert token_files.read_token_index(spark, folder).collect() == []
+    assert token_files.context_limits(token_files.length_histogram(nothing, TOKENIZER)).collect() == []
+
+
+def test_context_limits_of_documents(spark):
+    texts = ["", None, "one two", "one two", "a " * 9000]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    lengths = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    for row in token_files.context_limits(token_files.length_histogram(frame, TOKENIZER)).collect():
+        assert row.documents == lengths.count(row.context_limit) and row.total_tokens == sum(lengths)
+        assert row.truncated_tokens == sum(min(n, row.context_limit) for n in lengths)
+
+
 def test_context_limits_equal_direct_sums(spark):
     lengths = [0, 3, 3, 10, 5000, 9000]
     histogram = spark.createDataFrame([(n,) for n in lengths], "length long").groupBy("length").count() \
