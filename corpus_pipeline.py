@@ -9,6 +9,10 @@ last keep the columns of ``documents``:
 3. drop documents that contain an item of the ``benchmark`` table
 4. repeat and leave out documents until sources meet their weights
 5. write token files and return their index
+
+Every stage takes NULL and empty texts, very long ones, repeated rows and
+tables without rows; the modules it calls say what becomes of them. Further
+columns pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -39,7 +43,10 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 5, 2 and 1 in turn."""
-    return mixing.repeated(mixing.mix_sources(docs, weights=[5, 2, 1], share=1.5, most=2.0)).select(*docs.columns)
+    # Other columns step aside for those that the mix adds, whatever their names.
+    aside = {c: f"__aside_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(aside), weights=[5, 2, 1], share=1.5, most=2.0)
+    return mixing.repeated(mixed).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def token_stream(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

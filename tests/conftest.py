@@ -11,7 +11,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["title_basics", "title_ratings", "title_principals", "name_basics", "rating_updates"]
+TABLES = ["title_basics", "title_ratings", "title_principals", "name_basics", "rating_updates", "documents",
+          "labels"]
 
 
 def data_root() -> str:
