@@ -34,7 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-BLOCK_CHARS = 20_000_000
+from cinescope.llm.text_arrays import small_batches
+from cinescope.session import scratch_location
+
+BLOCK_CHARS = 2_000_000
 _OTHER = re.compile(r"[\W_]+")
 _UNSPACED = "\u2e80"  # Chinese and Japanese, which put no spaces between words, begin here.
 _log = logging.getLogger(__name__)
@@ -158,6 +161,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_chars: int)
 
 def _finder(spark: SparkSession, block: list[tuple[object, str]], error_rate: float,
             least_chars: int) -> Callable[[], ItemFinder]:
+    small_batches(spark)
     sent = spark.sparkContext.broadcast(block)
     return lambda: ItemFinder(sent.value, error_rate, least_chars)
 
@@ -199,8 +203,14 @@ def without_benchmarks(documents: DataFrame, benchmark: DataFrame, text_col: str
                        item_text_col: str = "text", error_rate: float = 0.05, least_chars: int = 40) -> DataFrame:
     """The rows of ``documents`` that contain no benchmark item, with all their columns."""
     place = documents.columns.index(text_col)
-    for block in _blocks(benchmark, item_id_col, item_text_col, least_chars):
-        finder = _finder(documents.sparkSession, block, error_rate, least_chars)
+    spark = documents.sparkSession
+    for number, block in enumerate(_blocks(benchmark, item_id_col, item_text_col, least_chars)):
+        if number:
+            # Stored in between, so that a task holds the search tables of a single block.
+            folder = scratch_location(spark, "without-benchmarks")
+            documents.write.parquet(folder)
+            documents = spark.read.parquet(folder)
+        finder = _finder(spark, block, error_rate, least_chars)
 
         def run(batches: Iterator[pa.RecordBatch], finder: Callable[[], ItemFinder] = finder) -> Iterator[pa.RecordBatch]:
             search = finder()

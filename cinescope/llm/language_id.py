@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.llm.text_arrays import utf8_bytes, slices
+from cinescope.llm.text_arrays import slices, small_batches, utf8_bytes
 
 UNDETERMINED = "und"
 BUCKET_BITS = 13
@@ -185,6 +185,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
     share = F.create_map(*[F.lit(v) for label, n in sizes.items() for v in (label, min(1.0, per_label / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
     sample = labelled.filter(draw < share[F.col("label")]).limit(2 * per_label * len(sizes))
+    small_batches(labelled.sparkSession)
     rows = sample.mapInArrow(_sampled_rows, "label string, grams binary").toArrow()
     labels = np.array(rows.column("label").to_pylist(), dtype=object)
     grams = np.array([np.frombuffer(g, dtype=np.float16) for g in rows.column("grams").to_pylist()], dtype=np.float32)

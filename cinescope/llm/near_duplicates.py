@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.llm.text_arrays import mix, shingle_sets, slices, utf8_bytes, word_hashes
+from cinescope.llm.text_arrays import mix, shingle_sets, slices, small_batches, utf8_bytes, word_hashes
 from cinescope.operators.graph import star_components
 from cinescope.session import scratch_location
 
@@ -186,6 +186,7 @@ def _labelled_rows(documents: DataFrame, id_col: str, text_col: str, shingle_wor
                                  F.col(text_col).alias("text"))
     id_type = documents.schema["id"].dataType.simpleString()
     sketch = ", ".join(f"{name} long" for name in SKETCH)
+    small_batches(documents.sparkSession)
     profiles = _stored(documents.mapInArrow(
         _profiles(shingle_words), f"id {id_type}, row long, n_shingles long, node long, keys array<long>, {sketch}"),
         folder, "profiles")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.llm.text_arrays import slices, utf8_bytes, word_hashes
+from cinescope.llm.text_arrays import slices, small_batches, utf8_bytes, word_hashes
 
 BUCKET_BITS = 16
 GRAM_SIZES = (2, 3, 4)
@@ -172,6 +172,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
 def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "text",
                   score_col: str = "score") -> DataFrame:
     """All columns of ``documents`` with ``score_col``, the probability of good quality."""
+    small_batches(documents.sparkSession)
     kept = [c for c in documents.columns if c != score_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinescope.llm.pieces import PieceTable
-from cinescope.llm.text_arrays import run_hashes, slices, utf8_bytes
+from cinescope.llm.text_arrays import run_hashes, slices, small_batches, utf8_bytes
 from cinescope.session import scratch_location
 
 SLICE_BYTES = 500_000
@@ -125,6 +125,7 @@ def _shared_encoder(tokenizer_json: str) -> Encoder:
 
 def _encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
     """Sends the tokenizer's definition to the tasks, which need not see the file."""
+    small_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     return lambda: _shared_encoder(definition.value)
