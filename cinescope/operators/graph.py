@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinescope.operators.ranking import top_k_per_group
-from cinescope.session import checkpoint_root
+from cinescope.session import checkpoint_root, scratch_location
 
 
 def pairs_within(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
@@ -364,3 +364,52 @@ def _bit_positions(mask: str):
     """Positions of the set bits of a long column, as an array of ints."""
     return F.filter(F.sequence(F.lit(0), F.lit(62)),
                     lambda i: F.col(mask).bitwiseAND(_bit_value(i)) != 0)
+
+
+def group_suggestions(memberships: DataFrame, group_col: str, member_col: str, k: int = 10,
+                      hub_degree: int | None = None) -> DataFrame:
+    """``group_col, rank, suggestion, links``: the ``k`` outsiders linked to most members of each group.
+
+    Two vertices are linked if some group holds both. ``links`` counts the group's members that the
+    outsider is linked to; ties go to the smaller id. ``memberships`` are distinct.
+
+    Neighbours are listed for members of ordinary degree only. For hubs, whose degree exceeds
+    ``hub_degree`` (sqrt(2|E|) by default), an outsider found that way looks up its links to them.
+    An outsider linked to hubs alone scores the same for every group with the same hubs, so these share
+    one list in order of links and id. Its first ``k`` entries, and one more for each member that may
+    stand among them, hold all that can reach the group's top ``k``.
+    """
+    spark = memberships.sparkSession
+    folder = scratch_location(spark, "group-suggestions")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    held = stored(memberships.select(F.col(group_col).alias("g"), F.col(member_col).alias("m")), "held")
+    links = stored(both_directions(undirected_edges(held, "g", "m")).select(F.col("src").alias("m"), F.col("dst").alias("q")), "links")
+    if hub_degree is None:
+        hub_degree = math.isqrt(links.count())
+    hubs = stored(links.groupBy("m").agg(F.count("*").alias("degree")).filter(F.col("degree") > hub_degree).select("m"), "hubs")
+    hub_links = stored(links.join(hubs, "m", "left_semi"), "hub-links")
+
+    listed = stored(held.join(hubs, "m", "left_anti").join(links, "m").groupBy("g", "q").agg(F.count("*").alias("listed")), "listed")
+    with_hubs = stored(held.join(hubs, "m", "left_semi"), "with-hubs")
+    looked_up = listed.select("g", "q").join(with_hubs, "g").join(hub_links, ["m", "q"]).groupBy("g", "q").agg(F.count("*").alias("hubs"))
+
+    sizes = held.groupBy("g").agg(F.count("*").alias("size"))
+    sets = stored(with_hubs.groupBy("g").agg(F.sort_array(F.collect_list("m")).alias("hub_set")).join(sizes, "g"), "hub-sets")
+    longest = sets.groupBy("hub_set").agg((F.max("size") + k).alias("longest"))
+    shared = (longest.select("hub_set", "longest", F.explode("hub_set").alias("m")).join(hub_links, "m")
+              .groupBy("hub_set", "longest", "q").agg(F.count("*").alias("hubs")))
+    most = longest.agg(F.max("longest")).first()[0] or k
+    front = stored(top_k_per_group(shared, ["hub_set"], [F.desc("hubs"), F.asc("q")], most, "place"), "front")
+    only_hubs = sets.join(front, "hub_set").filter(F.col("place") <= F.col("size") + k).select("g", "q", "hubs")
+
+    none = F.lit(0).cast("long")
+    found = (listed.select("g", "q", "listed", none.alias("hubs"))
+             .unionByName(looked_up.unionByName(only_hubs).select("g", "q", none.alias("listed"), "hubs"))
+             .groupBy("g", "q").agg((F.sum("listed") + F.max("hubs")).alias("links"))
+             .join(held.select("g", F.col("m").alias("q")), ["g", "q"], "left_anti"))
+    best = top_k_per_group(found, ["g"], [F.desc("links"), F.asc("q")], k)
+    return best.select(F.col("g").alias(group_col), F.col("rank").cast("int"), F.col("q").alias("suggestion"), "links")

@@ -237,3 +237,23 @@ def titles_to_parquet(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 TITLES_TO_PARQUET_SQL = INGEST_TITLES_SQL.replace("SELECT DISTINCT", "SELECT", 1)
+
+
+def dump_changes(newer: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """``key, change, changed_columns`` of every record that differs between two dumps of one table.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; only the last names fields, in dump order. Fields
+    are compared as written, and a missing field equals a missing field alone. Repeated rows count once.
+    """
+    fields = [c for c in newer.columns if c != key]
+
+    def side(dump: DataFrame, name: str) -> DataFrame:
+        return dump.dropDuplicates([key]).select(key, F.struct(*fields).alias(name))
+
+    both = side(newer, "new").join(side(earlier, "old"), key, "full")
+    different = F.filter(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in fields]),
+                         lambda name: name.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (both.select(key, change.alias("change"), different.alias("changed_columns"))
+            .filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+            .withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns"))))
