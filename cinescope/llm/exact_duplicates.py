@@ -16,7 +16,7 @@ rows and leaves the index as it is.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, location: str, buckets: int = 64) -> None:
         self.spark, self.buckets = spark, buckets
         self.folder = location.rstrip("/")
-        self.table = "digest_index_" + re.sub(r"\W+", "_", self.folder)[-100:].lower()
+        self.table = "digest_index_" + hashlib.sha256(self.folder.encode()).hexdigest()[:32]
 
     def _create(self, id_type: str) -> None:
         self.spark.sql(f"""

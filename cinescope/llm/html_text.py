@@ -39,12 +39,15 @@ from pyspark.sql import functions as F
 from cinescope.session import scratch_location
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                     # A quote opens a value only behind an equals sign.
+                     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACES = re.compile(r"\s+")
 _DIGITS = re.compile(r"\d+")
+# Elements nested deeper share the path of the one at this depth, so paths stay short on broken pages.
+DEPTH = 100
 
-RAW = set("script style noscript template textarea title svg math iframe object canvas".split())
+RAW = set("script style noscript template textarea title svg iframe object canvas".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CONTAINERS = set("article main section div td body".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -142,8 +145,10 @@ def _all_blocks(page: str, articles: list[tuple[int, ...]]) -> Iterator[Block]:
             parts.append(text)
             linked += len(text) * bool(in_link)
 
+    # No tag can begin behind the last one's end.
+    last = page.rfind(">")
     start = page.find("<")
-    while start >= 0:
+    while 0 <= start < last or page.startswith("<!--", start) and start >= 0:
         found = _MARKUP.match(page, start)
         if not found:
             start = page.find("<", start + 1)
@@ -176,13 +181,15 @@ def _all_blocks(page: str, articles: list[tuple[int, ...]]) -> Iterator[Block]:
         if tag not in VOID and tag in BLOCKS | NOT_CONTENT:
             name, unseen, other = _names(tag, attributes) if attributes else ("", False, False)
             _, path, hidden, inside = stack[-1] if stack else ("", "", False, ())
-            if tag in CONTAINERS:
+            if tag in CONTAINERS and path.count("/") < DEPTH:
                 path = f"{path}/{tag}.{name}" if name else f"{path}/{tag}"
             # A template may label the whole page; only elements inside it are taken out.
             labels_page = tag in ("body", "html", "main", "article")
-            if other and not labels_page:
+            if other and not labels_page and len(inside) < DEPTH:
                 inside += (place,)
-            hidden = hidden or tag in NOT_CONTENT or unseen and not labels_page
+            # The header of an article holds its title.
+            of_article = tag == "header" and any(outer == "article" for outer, *_ in stack)
+            hidden = hidden or tag in NOT_CONTENT and not of_article or unseen and not labels_page
             if tag in ("main", "article") and not hidden:
                 articles.append(inside)
             stack.append((tag, path, hidden, inside))

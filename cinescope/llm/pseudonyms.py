@@ -101,6 +101,18 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def respelled(shape: Column, digits: Column) -> Column:
+    """``digits`` in place of those in ``shape``, between its separators."""
+    def one(char: Column, place: Column) -> Column:
+        number = F.length(F.regexp_replace(F.substr(shape, F.lit(1), place + 1), r"\D", ""))
+        return F.when(char.between("0", "9"), F.substr(digits, number, F.lit(1))).otherwise(char)
+    return F.array_join(F.transform(F.split(shape, ""), one), "")
+
+
+def _bare(number: Column) -> Column:
+    return F.regexp_replace(number, r"\D", "")
+
+
 def _is_card(number: Column) -> Column:
     return check_digit(F.substr(number, F.lit(1), F.length(number) - 1)) == F.right(number, F.lit(1))
 
@@ -108,8 +120,9 @@ def _is_card(number: Column) -> Column:
 def _card(found: Column, key: str) -> Column:
     """``found`` with a new card number, or with one for each that its groups of four digits contain."""
     def changed(number: Column) -> Column:
-        payload = permuted_text(F.substr(number, F.lit(1), F.length(number) - 1), key, "card")
-        return F.element_at(F.transform(F.array(payload), lambda p: F.concat(p, check_digit(p))), 1)
+        # The digits alone are permuted, so a number has one pseudonym in every spelling.
+        payload = permuted_text(F.substr(_bare(number), F.lit(1), F.length(_bare(number)) - 1), key, "card")
+        return F.element_at(F.transform(F.array(payload), lambda p: respelled(number, F.concat(p, check_digit(p)))), 1)
 
     def turn(state: Column, _: Column) -> Column:
         """Moves a card number, or else a single group or separator, from the rest to what is done."""
@@ -146,7 +159,9 @@ def _date(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     country = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)", 0)
-    return F.concat(country, permuted_text(F.substr(found, F.length(country) + 1), key, "phone"))
+    number = F.substr(found, F.length(country) + 1)
+    changed = F.transform(F.array(permuted_text(_bare(number), key, "phone")), lambda digits: respelled(number, digits))
+    return F.concat(country, F.element_at(changed, 1))
 
 
 def _email(found: Column, key: str) -> Column:

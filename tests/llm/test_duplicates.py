@@ -79,6 +79,13 @@ def test_exact_copies_equal_sql(spark, request, tables):
     assert_same_rows(document_copies(spark, folder), folder, want)
 
 
+def test_similar_locations_are_different_indexes(spark):
+    location = scratch_location(spark, "index")
+    rows = spark.createDataFrame([(1, "a")], SCHEMA)
+    assert DigestIndex(spark, f"{location}/a-b", 2).add(rows).first().kept
+    assert DigestIndex(spark, f"{location}/a_b", 2).add(rows.withColumn("doc_id", rows.doc_id + 1)).first().kept
+
+
 def test_index_knows_earlier_batches(spark):
     location = scratch_location(spark, "index")
     DigestIndex(spark, location, 4).add(spark.createDataFrame([(5, "a b"), (6, "a  b"), (7, None)], SCHEMA)).collect()

@@ -1,4 +1,5 @@
 import os
+import time
 import zlib
 
 import numpy as np
@@ -170,6 +171,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[-5:] == old[-5:] and second != "card 4041-8949-7460-8795"
 
 
+def test_numbers_keep_their_link_in_every_spelling(spark):
+    # Made-up numbers.
+    cards, phones = ["4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111"], ["+1 (017) 555-7713", "+1 017.555.7713", "+1-017-555 7713"]
+    frame = spark.createDataFrame([(t,) for t in cards + phones], "text string")
+    new = [r.text for r in pseudonyms.pseudonymise(frame, "key").collect()]
+    digits = ["".join(c for c in t if c.isdigit()) for t in new]
+    assert len(set(digits[:3])) == len(set(digits[3:])) == 1 and digits[0] != cards[0] and digits[3] != "10175557713"
+    assert ["".join("0" if c.isdigit() else c for c in t) for t in new] == ["".join("0" if c.isdigit() else c for c in t) for t in cards + phones]
+
+
 def test_card_numbers_beside_short_numbers_are_replaced(spark):
     # Made-up card numbers; the last two have no valid check digit.
     card, fours = "4111111111111111", "4111 1111 1111 1111"
@@ -205,6 +216,8 @@ def test_main_text(page, want):
      "T lead Work more"),
     ("<body><div class='content has-sidebar'><p>text</p><div class='sidebar-left'>x</div></div><div class='site-footer'>f</div>",
      "text"),
+    ("<header>menu</header><article><header><h1>T</h1><p>by A</p></header><p>text</p></article>", "T by A text"),
+    ("<article><p class=\"a\"\">one</p><p title=it's>two</p><p>don't <math><mi>x</mi></math></p></article>", "one two don't x"),
     ("<div class='promo'><article><p>all of the text</p></article></div><p>after</p>", "all of the text after"),
     ("<div style='overflow: hidden' data-role='search'><p>text</p></div><div hidden>x</div>", "text"),
     ("<article><h1>T</h1><p>lead</p><div class='body'><p>" + "long " * 50 + "</p></div></article>", "T lead " + "long " * 50),
@@ -214,6 +227,15 @@ def test_whole_article_is_kept(page, want):
     assert html_text.main_text(page, None).split() == want.split()
 
 
+def test_broken_pages_take_little_time():
+    started = time.perf_counter()
+    assert html_text.main_text("<div class=a>" * 20_000 + "text", None) == "text"
+    assert html_text.main_text("<div class=ad>" * 20_000 + "text", None) == "text"
+    assert html_text.main_text("<p>text</p>" + "<a " * 350_000, None).startswith("text")
+    assert html_text.main_text("text" + "<" * 1_000_000, None).startswith("text")
+    assert time.perf_counter() - started < 8
+
+
 def test_title_and_lead_above_the_host_path_are_kept(spark):
     page = "<body><article><h1>Title</h1><p>lead</p><div class='body'><p>" + "long running text " * 20 + "</p></div></article></body>"
     pages = spark.createDataFrame([(i, f"https://h.example/{i}", page) for i in range(3)], "page_id long, url string, html string")
