@@ -71,12 +71,13 @@ def title_bad_number() -> Column:
                         for c in NUMERIC_TITLE_FIELDS])
 
 
-def typed_titles(raw: DataFrame) -> DataFrame:
-    """Dump text to typed title columns; text columns are copied unchanged."""
+def typed_titles(raw: DataFrame, *more: Column) -> DataFrame:
+    """Dump text to typed title columns, with ``more`` made from the text; text columns are copied unchanged."""
     return raw.select(
         "tconst", "titleType", "primaryTitle", "originalTitle",
         *[parse_int(c).alias(c) for c in NUMERIC_TITLE_FIELDS],
         split_items("genres").alias("genres"),
+        *more,
     )
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from cinescope.plans import catalog, ingest, ratings
+from cinescope.sources import dumps
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -42,8 +43,18 @@ def test_titles_to_parquet_keeps_every_row(spark, request, data):
 
 
 def test_titles_to_parquet_has_no_shuffle(spark, sf001, capsys):
-    from cinescope.sources import dumps, typed
+    from cinescope.sources import typed
     raw = dumps.read_dump(spark, sf001, dumps.TITLES).select(*dumps.TITLE_COLUMNS)
     capsys.readouterr()
     typed.typed_titles(raw).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_release_years_are_four_digits_alone(spark):
+    def title(number, year):
+        return (f"tt{number}", "movie", "t", "t", "0", year, "\\N", "90", "Drama")
+    years = ["1994", "01994", "0994", "994", "19x4", "\\N", "1994"]
+    titles = spark.createDataFrame([title(i, y) for i, y in enumerate(years)], ", ".join(f"{c} string" for c in dumps.TITLE_COLUMNS))
+    ratings_of = spark.createDataFrame([], "tconst string, averageRating double, numVotes int")
+    summary = catalog.summarise_years(catalog.build_catalog(titles, ratings_of)).collect()
+    assert {r.year: r.totalMovies for r in summary} == {1994: 2, 994: 1}
