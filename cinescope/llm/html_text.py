@@ -12,7 +12,9 @@ the host, not for each page.
 3. Pages are read again. The winning path, or the page's own best container
    where it is missing, tells where the article is. The text is that of the whole
    article: of the outermost container around this place that is an ``article``,
-   or has the title or running text of its own.
+   or has the title or running text of its own. On pages that mark no article,
+   containers beside it that hold passages of running text belong to it as well,
+   unless they have more text than the place that the host's pages agree on.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments never count as text, wherever they stand. Some of them are known
@@ -44,6 +46,8 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
 _ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACES = re.compile(r"\s+")
 _DIGITS = re.compile(r"\d+")
+# Words without a link that make a block a passage of text, and not a label or a line of small print.
+PASSAGE_WORDS = 10
 # Elements nested deeper share the path of the one at this depth, so paths stay short on broken pages.
 DEPTH = 100
 
@@ -224,10 +228,14 @@ def whole_article(found: list[Block], path: str) -> str:
     titles = [block.path for block in found if block.is_title and block.worth > 0]
     root, inner = path, path
     in_article = _is_article(path, "article")
+    marked = any(part.partition(".")[0] in ("article", "main") for p in own for part in p.split("/"))
+    passages = [] if marked else [b for b in found if not b.linked and len(b.text.split()) >= PASSAGE_WORDS]
     while inner:
         outer = inner.rpartition("/")[0]
         has_title = any(below(t, outer) for t in titles) and not any(below(t, root) for t in titles)
-        if outer in own or has_title or _is_article(outer, "article") or not in_article and _is_article(outer, "main"):
+        beside = sum(b.worth for b in passages if below(b.path, outer) and not below(b.path, root))
+        has_passage = beside and beside <= sum(b.worth for b in found if below(b.path, root))
+        if outer in own or has_title or has_passage or _is_article(outer, "article") or not in_article and _is_article(outer, "main"):
             root = outer
         in_article = in_article or _is_article(outer, "article")
         inner = outer

@@ -222,7 +222,10 @@ def test_main_text(page, want):
     ("<div style='overflow: hidden' data-role='search'><p>text</p></div><div hidden>x</div>", "text"),
     ("<article><h1>T</h1><p>lead</p><div class='body'><p>" + "long " * 50 + "</p></div></article>", "T lead " + "long " * 50),
     ("<div><div class='top'><h1>T</h1><p>lead</p></div><div class='body'><p>" + "long " * 50 + "</p></div></div>",
-     "T lead " + "long " * 50)])
+     "T lead " + "long " * 50),
+    ("<div class='text'><p>" + "long " * 50 + "</p></div><div class='more'><p>" + "second part " * 6 + "</p><p>end</p></div>"
+     "<div class='menu'>menu</div>", "long " * 50 + "second part " * 6 + "end"),
+    ("<main><p>" + "long " * 50 + "</p></main><div class='legal'>" + "small print " * 9 + "</div>", "long " * 50)])
 def test_whole_article_is_kept(page, want):
     assert html_text.main_text(page, None).split() == want.split()
 
