@@ -5,9 +5,9 @@ write goes to a new attempt folder; once Spark has committed it, one row
 (folder, tag, time) is appended to the table's ``_commits`` log, itself a
 small JSON dataset written by Spark. Readers take, per tag, the newest attempt
 in the log, so a write stopped halfway is never visible and a rerun replaces
-the table for its readers without deleting anything. Tags name independent
-parts of one table, such as micro-batches of a change log or base versions.
-Old attempts stay until an operator prunes them.
+the table for its readers without deleting anything. A tag, where one is
+given, tells what an attempt was made from. Old attempts stay until an operator
+prunes them.
 
 Everything goes through the DataFrame reader and writer, so the same code runs
 on local disk, HDFS or an object store.

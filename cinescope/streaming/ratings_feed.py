@@ -10,12 +10,11 @@ delivery order and an on-time update is at most 24 hours old when it arrives,
 its event time is never behind that watermark, so no on-time update is
 dropped as late, and the de-duplication state is evicted as time moves on.
 
-Exactly-once results come from the checkpoint plus idempotent sinks: every
-micro-batch writes a new attempt folder recorded under its batch id in the
-table's commit log, and readers take the newest committed attempt per batch.
-A batch replayed after a stop writes the same rows again into a fresh
-attempt, so nothing is lost or doubled. Every few batches the log is folded
-into a new base version, so readers never scan an ever-growing log.
+Results are plain Parquet tables. Each micro-batch appends its rows under its
+batch id, and readers take a title's newest row, so rows of a batch that is
+replayed after a stop change nothing. Every few batches the whole state is
+written, and readers start there. The hourly table, whose rows never change,
+uses Spark's own exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinescope.functions.columns import rating_tenths
 from cinescope.plans import feed
-from cinescope.sources import storage, typed
+from cinescope.sources import typed
 
 MAX_DELAY = "24 hours"
 MAX_DELAY_HOURS = 24
@@ -55,41 +54,38 @@ def latest_rating_state(stream: DataFrame) -> DataFrame:
 
 LATEST_SCHEMA = ("tconst string, averageRating double, numVotes bigint, event_time timestamp, "
                  "update_id bigint, n_updates bigint")
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, n_updates bigint, n_titles bigint, mean_rating double"
 
 
-def _write_batch(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        storage.write_parquet(batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id)),
-                              f"{output_dir}/batches", tag=batch_id)
-    return write
+def _append_latest(rows: DataFrame, output_dir: str, batch_id: int, whole: bool) -> None:
+    rows.withColumn("whole", F.lit(whole)).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+        .write.mode("append").partitionBy("whole", "batch_id").parquet(output_dir)
 
 
-def _write_latest_batch(output_dir: str, compact_every: int):
-    """Sink of the latest-rating job: log the batch's changed rows, compact every few batches."""
+def _write_latest_batch(output_dir: str, whole_every: int):
+    """Sink of the latest-rating job: append the batch's changed rows, or every few batches all rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        storage.write_parquet(spark, batch.withColumn("batch_id", F.lit(batch_id)),
-                              f"{output_dir}/batches", tag=batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table = read_latest_ratings(spark, output_dir, through_batch=batch_id)
-            storage.write_parquet(spark, table.withColumn("batch_id", F.lit(batch_id)),
-                                  f"{output_dir}/base", tag=batch_id + 1)
+        whole = (batch_id + 1) % whole_every == 0
+        if whole:
+            stored = _latest_rows(batch.sparkSession, output_dir).filter(F.col("batch_id") < batch_id)
+            batch = _newest(stored.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+        _append_latest(batch, output_dir, batch_id, whole)
     return write
 
 
 def start_latest_ratings(spark: SparkSession, source_path: str, checkpoint_dir: str, output_dir: str,
                          files_per_batch: int | None = 1, available_now: bool = True,
-                         compact_every: int = 8) -> StreamingQuery:
+                         whole_every: int = 8) -> StreamingQuery:
     """Start the latest-rating table job.
 
     In update mode each batch emits the titles it changed, with their full
-    state; the sink logs those rows per batch and every ``compact_every``
-    batches folds the log into a new base, so readers never scan an
-    ever-growing number of batch folders.
+    state. Every ``whole_every`` batches the sink writes all titles, so readers
+    never scan an ever-growing number of batches.
     """
+    _append_latest(spark.createDataFrame([], LATEST_SCHEMA), output_dir, -1, False)
     state = latest_rating_state(read_feed_stream(spark, source_path, files_per_batch))
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_latest_batch(output_dir, compact_every)))
+              .foreachBatch(_write_latest_batch(output_dir, whole_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
@@ -100,40 +96,39 @@ def run_latest_ratings(spark: SparkSession, source_path: str, checkpoint_dir: st
     start_latest_ratings(spark, source_path, checkpoint_dir, output_dir, files_per_batch).awaitTermination()
 
 
-def read_latest_ratings(spark: SparkSession, output_dir: str, through_batch: int | None = None) -> DataFrame:
-    """The result table: the newest base plus each title's row from the last later batch that changed it.
+def _latest_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Stored rows from the newest whole state on, with their batch ids.
 
-    A base tagged n holds the state after batches before n.
+    A batch has been written in full once a later one exists, so the newest batch never counts as whole.
     """
-    parts, upto = [], 0
-    bases = {tag: folder for tag, folder in storage.latest_by_tag(spark, f"{output_dir}/base").items()
-             if through_batch is None or tag <= through_batch + 1}
-    if bases:
-        upto = max(bases)
-        parts.append(bases[upto])
-    parts += [folder for batch, folder in sorted(storage.latest_by_tag(spark, f"{output_dir}/batches").items())
-              if batch >= upto and (through_batch is None or batch <= through_batch)]
-    if not parts:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    rows = spark.read.parquet(*parts)
-    newest = F.max(F.struct("batch_id", "event_time", "update_id", "averageRating", "numVotes",
-                            "n_updates")).alias("row")
-    return (rows.groupBy("tconst").agg(newest)
-            .select("tconst", "row.averageRating", "row.numVotes", "row.event_time", "row.update_id",
-                    "row.n_updates"))
+    rows = spark.read.schema(f"{LATEST_SCHEMA}, whole boolean, batch_id bigint").parquet(output_dir)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    since = rows.filter(F.col("whole") & (F.col("batch_id") < newest)).agg(F.max("batch_id")).first()[0]
+    return (rows if since is None else rows.filter(F.col("batch_id") >= since)).drop("whole")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each title's row from the last batch that changed it."""
+    row = F.max(F.struct("batch_id", "event_time", "update_id", "averageRating", "numVotes", "n_updates")).alias("row")
+    return rows.groupBy("tconst").agg(row).select("tconst", "row.averageRating", "row.numVotes", "row.event_time",
+                                                  "row.update_id", "row.n_updates")
+
+
+def read_latest_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The result table: one row per title."""
+    return _newest(_latest_rows(spark, output_dir))
 
 
 def apply_batch_to_catalog(table_dir: str, compact_every: int):
     """A ``foreachBatch`` sink that upserts a batch's usable updates into the stored catalogue.
 
-    Each batch appends only its newest update per title to the change log;
-    every ``compact_every`` batches the log is folded into a new base version.
+    Each batch appends only its newest update per title to the table's changes;
+    every ``compact_every`` batches these are merged into a new copy of the catalogue.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        feed.append_catalog_changes(spark, table_dir, batch, batch_id)
+        feed.append_catalog_changes(table_dir, batch, batch_id)
         if (batch_id + 1) % compact_every == 0:
-            feed.compact_catalog(spark, table_dir, batch_id)
+            feed.compact_catalog(batch.sparkSession, table_dir, batch_id)
     return upsert
 
 
@@ -174,12 +169,8 @@ def start_hourly_activity(spark: SparkSession, source_path: str, checkpoint_dir:
                           files_per_batch: int | None = 1) -> StreamingQuery:
     hourly = hourly_activity(read_feed_stream(spark, source_path, files_per_batch))
     return (hourly.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_write_batch(output_dir)).trigger(availableNow=True).start())
+            .format("parquet").option("path", output_dir).trigger(availableNow=True).start())
 
 
 def read_hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    batches = list(storage.latest_by_tag(spark, f"{output_dir}/batches").values())
-    if not batches:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, n_updates bigint, "
-                                         "n_titles bigint, mean_rating double")
-    return spark.read.parquet(*batches).drop("batch_id")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(output_dir)
