@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinescope.operators.ranking import top_k_per_group
@@ -231,67 +231,54 @@ def _triangle_counts(edges: DataFrame) -> DataFrame:
             .select("vertex", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
-def _heavy_vertices(edges: DataFrame, deg: DataFrame, max_heavy: int, divisor: int = 1) -> DataFrame:
-    """``vertex, bit`` for the high-degree vertices whose neighbourhoods are not enumerated.
-
-    A vertex is heavy when its degree exceeds sqrt(2|E|) / ``divisor``,
-    keeping at most ``max_heavy`` of the highest degrees so each fits one bit
-    of a long.
-    """
-    n_edges = edges.count()
-    threshold = math.isqrt(2 * n_edges) // divisor
-    ranked = deg.filter(F.col("degree") > threshold).orderBy(F.desc("degree"), "vertex").limit(max_heavy)
-    # At most max_heavy rows reach this unpartitioned window.
-    return ranked.select("vertex", (F.row_number().over(Window.orderBy(F.desc("degree"), "vertex")) - 1)
-                         .alias("bit"))
-
-
-def common_neighbour_suggestions(edges: DataFrame, k: int = 10, max_heavy: int = 62,
-                                 first_prefix: int = 16, heavy_divisor: int = 1) -> DataFrame:
+def common_neighbour_suggestions(edges: DataFrame, k: int = 10, first_prefix: int = 16,
+                                 hub_degree: int | None = None) -> DataFrame:
     """``vertex, rank, suggestion, common``: per vertex, the ``k`` non-neighbours sharing most neighbours.
 
     Runs on order-preserving long codes, so ties still break by the original
     id, and decodes only the ``k`` rows per vertex at the end.
     """
     coded, index = index_vertices(edges, ordered=True)
-    ranked = _common_neighbour_suggestions(coded, k, max_heavy, first_prefix, heavy_divisor)
+    ranked = _common_neighbour_suggestions(coded, k, first_prefix, hub_degree)
     named = _decode(_decode(ranked.withColumnRenamed("suggestion", "q"), index, "vertex"), index, "q")
     return named.select("vertex", "rank", F.col("q").alias("suggestion"), "common")
 
 
-def _common_neighbour_suggestions(edges: DataFrame, k: int, max_heavy: int, first_prefix: int,
-                                  heavy_divisor: int) -> DataFrame:
+def _common_neighbour_suggestions(edges: DataFrame, k: int, first_prefix: int, hub_degree: int | None) -> DataFrame:
     """The suggestions on vertex codes (see ``common_neighbour_suggestions``).
 
     Candidates are ranked by the number of common neighbours, then by id. The
     count splits by the kind of common neighbour m:
 
-    * light m (degree at most sqrt(2|E|)): every pair of m's neighbours is
-      enumerated, so this part costs at most sqrt(2|E|) * 2|E| rows;
-    * heavy m (the few hubs): each vertex carries a bitmask of its heavy
-      neighbours, and two vertices share ``bit_count(mask_p & mask_q)`` of them.
+    * light m (degree at most ``hub_degree``, sqrt(2|E|) by default): every pair of
+      m's neighbours is enumerated, so this part costs at most sqrt(2|E|) * 2|E| rows;
+    * hubs: at most sqrt(2|E|) vertices have a higher degree. Each vertex carries the
+      number of its set of neighbouring hubs, and what two sets share is looked up.
 
     Candidates reached through a light neighbour get their exact total count.
-    Candidates reached only through hubs score exactly the shared bits, so
-    among those with the same mask only the lowest ids can make the top k.
-    Those are taken from the front of each mask's id-ordered member list, a
+    Candidates reached only through hubs score exactly the shared hubs, so
+    among those with the same set only the lowest ids can make the top k.
+    Those are taken from the front of each set's id-ordered member list, a
     prefix that doubles until it holds k usable members for every vertex that
     still needs them; vertices whose k-th light candidate already beats every
     hub-only score skip this step. No hub neighbourhood is ever paired up.
     """
     checkpoint_root(edges.sparkSession)
     directed = both_directions(edges).checkpoint()
-    deg = directed.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    heavy = _heavy_vertices(edges, deg, max_heavy, heavy_divisor).checkpoint()
-    bits = F.broadcast(heavy)  # at most max_heavy rows
-    masks = (directed.join(bits.select(F.col("vertex").alias("dst"), "bit"), "dst")
-             .groupBy("src").agg(F.bit_or(_bit_value(F.col("bit"))).alias("mask")))
-    vmask = (deg.select("vertex").join(masks.withColumnRenamed("src", "vertex"), "vertex", "left")
-             .select("vertex", F.coalesce("mask", F.lit(0).cast("bigint")).alias("mask"))).checkpoint()
+    if hub_degree is None:
+        hub_degree = math.isqrt(directed.count())
+    deg = directed.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree")).checkpoint()
+    hubs = deg.filter(F.col("degree") > hub_degree).select("vertex").checkpoint()
+    near = (directed.join(hubs.select(F.col("vertex").alias("dst")), "dst")
+            .groupBy(F.col("src").alias("vertex")).agg(F.sort_array(F.collect_list("dst")).alias("hubs"))).checkpoint()
+    # Different sets of hubs, numbered; the checkpoint fixes the numbers.
+    sets = near.groupBy("hubs").agg(F.count("*").alias("size")).withColumn("mask", F.monotonically_increasing_id()).checkpoint()
+    members = near.join(sets, "hubs").select("vertex", "mask").checkpoint()
+    vmask = deg.select("vertex").join(members, "vertex", "left").checkpoint()
 
     # Pairs through light middles, generated once per unordered pair; each
-    # endpoint carries its hub mask, so scoring needs no join on the pairs.
-    light = (directed.join(bits.select(F.col("vertex").alias("src")), "src", "left_anti")
+    # endpoint carries the number of its hub set, so pairs need no join with vertices.
+    light = (directed.join(hubs.select(F.col("vertex").alias("src")), "src", "left_anti")
              .join(vmask.select(F.col("vertex").alias("dst"), "mask"), "dst")
              .select(F.col("src").alias("m"), F.col("dst").alias("x"), F.col("mask").alias("mx")))
     wedges = (light.join(light.select("m", F.col("x").alias("y"), F.col("mx").alias("my")), "m")
@@ -299,21 +286,24 @@ def _common_neighbour_suggestions(edges: DataFrame, k: int, max_heavy: int, firs
               .groupBy(F.col("x").alias("p"), F.col("y").alias("q"))
               .agg(F.count("*").alias("light"), F.first("mx").alias("mp"), F.first("my").alias("mq")))
     wedges = wedges.join(edges.select(F.col("src").alias("p"), F.col("dst").alias("q")), ["p", "q"], "left_anti")
-    common = (F.col("light") + F.bit_count(F.col("mp").bitwiseAND(F.col("mq")))).cast("bigint").alias("common")
+    wedges = wedges.join(sets.select(F.col("mask").alias("mp"), F.col("hubs").alias("hp")), "mp", "left") \
+        .join(sets.select(F.col("mask").alias("mq"), F.col("hubs").alias("hq")), "mq", "left")
+    both = F.col("hp").isNotNull() & F.col("hq").isNotNull()
+    common = (F.col("light") + F.when(both, _shared("hp", "hq")).otherwise(0)).cast("bigint").alias("common")
     scored = wedges.select("p", "q", common).unionByName(
         wedges.select(F.col("q").alias("p"), F.col("p").alias("q"), common))
     best_light = top_k_per_group_columns(scored, "p", k).checkpoint()
 
     # Vertices whose hub-only candidates could still enter the top k.
     tenth = best_light.filter(F.col("rank") == k).select("p", F.col("common").alias("c_k"), F.col("q").alias("q_k"))
-    needy = (vmask.filter(F.col("mask") != 0).select(F.col("vertex").alias("p"), F.col("mask").alias("mp"))
+    needy = (members.join(sets.select("mask", F.size("hubs").alias("most")), "mask").select(F.col("vertex").alias("p"), F.col("mask").alias("mp"), "most")
              .join(tenth, "p", "left")
-             .filter(F.col("c_k").isNull() | (F.bit_count("mp") >= F.col("c_k"))))
-    groups = vmask.filter(F.col("mask") != 0).groupBy("mask").agg(F.count("*").alias("size"))
-    p_bits = needy.select("p", "mp", "c_k", "q_k", F.explode(_bit_positions("mp")).alias("bit"))
-    g_bits = groups.select("mask", "size", F.explode(_bit_positions("mask")).alias("bit"))
-    wanted = (p_bits.join(g_bits, "bit").drop("bit").distinct()
-              .withColumn("score", F.bit_count(F.col("mp").bitwiseAND(F.col("mask"))).cast("bigint"))
+             .filter(F.col("c_k").isNull() | (F.col("most") >= F.col("c_k"))))
+    # How many hubs two sets share, for every two that share any.
+    in_set = sets.select("mask", "size", F.explode("hubs").alias("hub"))
+    overlaps = (in_set.select(F.col("mask").alias("mp"), "hub").join(in_set, "hub")
+                .groupBy("mp", "mask", "size").agg(F.count("*").alias("score"))).checkpoint()
+    wanted = (needy.join(overlaps, "mp")
               .filter(F.col("c_k").isNull() | (F.col("score") >= F.col("c_k")))
               # On a tie with the k-th light candidate only smaller ids can win.
               .withColumn("bound", F.when(F.col("score") == F.col("c_k"), F.col("q_k")))
@@ -324,8 +314,7 @@ def _common_neighbour_suggestions(edges: DataFrame, k: int, max_heavy: int, firs
     prefix_len = first_prefix
     pending = wanted
     while not pending.isEmpty():
-        members = vmask.filter(F.col("mask") != 0).select(F.col("vertex").alias("q"), "mask")
-        prefix = top_k_per_group(members, ["mask"], [F.asc("q")], prefix_len, rank_col="pos")
+        prefix = top_k_per_group(members.select(F.col("vertex").alias("q"), "mask"), ["mask"], [F.asc("q")], prefix_len, rank_col="pos")
         last = prefix.groupBy("mask").agg(F.max("q").alias("last_q"))
         usable = (pending.join(prefix, "mask")
                   .filter((F.col("q") != F.col("p")) & (F.col("bound").isNull() | (F.col("q") < F.col("bound"))))
@@ -355,15 +344,9 @@ def top_k_per_group_columns(df: DataFrame, group: str, k: int) -> DataFrame:
     return top_k_per_group(df, [group], [F.desc("common"), F.asc("q")], k)
 
 
-def _bit_value(bit):
-    """2 ** bit as a long; powers of two up to 2 ** 62 are exact in a double."""
-    return F.pow(F.lit(2.0), bit).cast("bigint")
-
-
-def _bit_positions(mask: str):
-    """Positions of the set bits of a long column, as an array of ints."""
-    return F.filter(F.sequence(F.lit(0), F.lit(62)),
-                    lambda i: F.col(mask).bitwiseAND(_bit_value(i)) != 0)
+def _shared(left: str, right: str) -> Column:
+    """How many items two array columns share."""
+    return F.size(F.array_intersect(left, right))
 
 
 def group_suggestions(memberships: DataFrame, group_col: str, member_col: str, k: int = 10,

@@ -159,7 +159,8 @@ def test_suggestions_match_brute_force(spark, sf001, graph_sf001):
     assert got == want
 
 
-def test_suggestions_through_hubs(spark):
+@pytest.mark.parametrize("hub_degree", [None, 4])
+def test_suggestions_through_hubs(spark, hub_degree):
     import random
 
     from cinescope.operators import graph
@@ -179,9 +180,11 @@ def test_suggestions_through_hubs(spark):
     for a, b in edges:
         adj[a].add(b)
         adj[b].add(a)
+    # With the lower limit far more than 64 vertices count as hubs.
+    assert sum(len(near) > 4 for near in adj.values()) > 64
     want = brute_force_suggestions(adj)
     got = {(r.vertex, r.rank): (r.suggestion, r.common)
-           for r in graph.common_neighbour_suggestions(df, 10, first_prefix=2).collect()}
+           for r in graph.common_neighbour_suggestions(df, 10, first_prefix=2, hub_degree=hub_degree).collect()}
     assert got == want
 
 
