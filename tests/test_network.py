@@ -112,6 +112,27 @@ def test_pagerank_solves_the_equations(spark, sf001, graph_sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_pagerank_of_loosely_joined_groups_takes_few_rounds(spark, monkeypatch):
+    from cinescope.operators import graph
+    # Made-up graph: two groups of twelve with a single link between them, where ranks even out slowly.
+    groups = [[f"{name}{i:02d}" for i in range(12)] for name in "ab"]
+    edges = [(x, y) for group in groups for x in group for y in group if x < y] + [("a00", "b00")]
+    rounds, stored = [], graph._stored
+
+    def counted(df, folder, name):
+        rounds.append(name)
+        return stored(df, folder, name)
+    monkeypatch.setattr(graph, "_stored", counted)
+    got = {r.vertex: r.rank for r in graph.pagerank(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    near = defaultdict(set)
+    for x, y in edges:
+        near[x].add(y)
+        near[y].add(x)
+    for v, around in near.items():
+        assert got[v] == pytest.approx(0.15 / 24 + 0.85 * sum(got[u] / len(near[u]) for u in around), rel=1e-5)
+    assert 1 <= sum(name.startswith("round-") for name in rounds) <= 12
+
+
 def test_triangles_match_neighbour_intersections(spark, sf001, graph_sf001):
     adj, _ = graph_sf001
     want = {}
