@@ -61,3 +61,17 @@ def test_type_folders_are_pruned(spark, sf001, capsys):
     from cinescope.plans import catalog
     plan = plan_of(catalog.catalog_by_type_folders(spark, sf001), capsys)
     assert "PartitionFilters: [isnotnull(titleType" in plan and "(titleType#" in plan
+
+
+def test_title_lists_drop_repeats_while_credits_are_spread_by_title(spark, sf001, capsys):
+    plan = plan_of(people.titles_per_person(spark, sf001), capsys)
+    assert "hashpartitioning(tconst" in plan
+    # A list holds each title id once, not in a pair with what orders it.
+    assert "collect_list(tconst" in plan and "collect_list(struct" not in plan
+
+
+def test_sorted_lists_keep_repeats_and_nulls(spark):
+    from cinescope.operators.aggregates import collect_sorted
+    rows = spark.createDataFrame([("a", "y"), ("a", None), ("a", "x"), ("a", "y"), ("b", None), (None, "z")], "k string, v string")
+    assert {r.k: r.found for r in collect_sorted(rows, "k", "v", "found").collect()} == \
+        {"a": [None, "x", "y", "y"], "b": [None], None: ["z"]}
