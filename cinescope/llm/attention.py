@@ -21,6 +21,8 @@ SIZE, HEADS, HIDDEN = 32, 2, 64
 HEAD = SIZE // HEADS
 STRIDE = 16
 CHUNK = 512 * STRIDE
+# In single precision, so that what it divides stays in single precision too.
+ROOT = np.float32(np.sqrt(HEAD))
 
 
 def new_weights(own_counts: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
@@ -59,7 +61,7 @@ def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, dic
     back = np.arange(length)[:, None] - np.arange(length)
     e = w["embed"][codes]
     q, k, v = (_heads(e @ w[name]) for name in ("query", "key", "value"))
-    scores = q @ k.transpose(0, 1, 3, 2) / np.sqrt(HEAD) + w["distance"][:, np.maximum(back, 0)]
+    scores = q @ k.transpose(0, 1, 3, 2) / ROOT + w["distance"][:, np.maximum(back, 0)]
     a = _softmax(np.where(back < 0, -1e9, scores).astype(np.float32))
     o = _joined(a @ v)
     h = e + o @ w["mixed"]
@@ -73,8 +75,9 @@ def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, dic
     loss = -np.log(odds[rows, clusters]).sum()
     odds[rows, clusters] -= 1
     dz, g["cluster"], g["cluster_bias"] = odds @ w["cluster"].T, z.T @ odds * scale, odds.sum(0) * scale
-    for c in np.unique(clusters):
-        own = np.flatnonzero(clusters == c)
+    by_cluster = np.argsort(clusters.astype(np.int8), kind="stable")
+    for own in np.split(by_cluster, np.flatnonzero(np.diff(clusters[by_cluster])) + 1):
+        c = clusters[own[0]]
         odds = _softmax(z[own] @ w["member"][c] + w["member_bias"][c])
         place = np.arange(len(own)), members[own]
         loss -= np.log(odds[place]).sum()
@@ -96,12 +99,15 @@ def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, dic
     for head in range(HEADS):
         g["distance"][head] = np.bincount(np.maximum(back, 0).ravel(), np.where(back < 0, 0, ds[:, head].sum(0)).ravel(), 2 * STRIDE)
     de = dh
-    for name, slope in (("query", ds @ k / np.sqrt(HEAD)), ("key", ds.transpose(0, 1, 3, 2) @ q / np.sqrt(HEAD)),
+    for name, slope in (("query", ds @ k / ROOT), ("key", ds.transpose(0, 1, 3, 2) @ q / ROOT),
                         ("value", a.transpose(0, 1, 3, 2) @ do)):
         slope = _joined(slope)
         g[name] = product(e, slope)
         de = de + slope @ w[name].T
-    np.add.at(g["embed"], codes.ravel(), de.reshape(-1, SIZE))
+    # Slopes of equal codes lie side by side, so that each run is added up at once.
+    order = np.argsort(codes, axis=None, kind="stable")
+    found, first = np.unique(codes.ravel()[order], return_index=True)
+    g["embed"][found] = np.add.reduceat(de.reshape(-1, SIZE)[order], first)
     return float(loss * scale), g
 
 
