@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from cinescope.operators import graph
 from cinescope.plans import network
 from tests.conftest import assert_same_rows
 
@@ -209,6 +210,25 @@ def test_suggestions_through_hubs(spark, hub_degree):
     assert got == want
 
 
+def test_suggestions_are_the_same_in_many_parts(spark, sf001, graph_sf001, monkeypatch):
+    adj, _ = graph_sf001
+    parts = []
+    in_parts = graph._in_parts
+
+    def watched(build, pairs, folder):
+        parts.append(-(-pairs // graph.PAIRS_AT_ONCE))
+        return in_parts(build, pairs, folder)
+    whole = {tuple(r) for r in network.suggested_collaborators_by_title(spark, sf001).collect()}
+    links = network.acting_links(spark, sf001)
+    casts = links.agg({"*": "count"}).first()[0]
+    monkeypatch.setattr(graph, "_in_parts", watched)
+    monkeypatch.setattr(graph, "PAIRS_AT_ONCE", 4 * casts)
+    got = {(r.nconst, r.rank): (r.suggestion, r.common) for r in network.suggested_collaborators(spark, sf001).collect()}
+    assert got == brute_force_suggestions(adj)
+    assert {tuple(r) for r in network.suggested_collaborators_by_title(spark, sf001).collect()} == whole
+    assert len(parts) == 2 and min(parts) > 1
+
+
 def test_graph_jobs_on_repeated_rows(spark, odd):
     adj, actors = adjacency(odd)
     parent = {a: a for a in actors}
