@@ -1,25 +1,23 @@
 """How probable a language model finds each text.
 
-The model mixes two views of every word, given the words before it:
+The model mixes three views of every word, given the words before it:
 
-* its share of all words in the training documents, counted over all of them
-* the product of its subword ids' probabilities by a causal self-attention
-  model (``attention``), which sees the text before each id
+* its share of all words in the training documents
+* the product of its subword ids' probabilities after the ids before them (``contexts``)
+* its share of the words before it in the same text, which counts for more the longer the text
 
-Spark runs both parts over the whole corpus:
+Everything is counted over the whole text of all training documents, in three passes of Spark:
 
-1. Tasks count words of training texts by 64-bit hash, and one shuffle adds up.
-2. Windows of ids are drawn from the training documents, one from each
-   ``WINDOW_CHARS`` characters on average, so training grows with the corpus. Tasks
-   train on windows of their own, and after each round Spark averages their weights.
-3. Every text is scored in overlapping windows. Counts of the ``COMMON`` most
-   frequent words are sent to all tasks. Other words, which no text repeats often
-   enough to be a hot key, are joined with their counts and added up per text.
+1. Tasks count words by 64-bit hash, and subword ids. One shuffle adds up.
+2. Tasks count which id follows which, in tables of fixed size that are added up by block.
+3. Every text is scored. Counts of the ``COMMON`` most frequent words are sent to all tasks.
+   Other words, which no text repeats often enough to be a hot key, are joined with their
+   counts and added up per text.
 
 Odd input: NULL and empty texts consist of the end token alone. Rows that repeat are scored
 alike, whatever their ids. A NULL id counts as a training document where the caller's
 condition says so. Very long texts are scored whole. Other columns are ignored. Without
-training documents all words are unknown, and the untrained attention model scores alone.
+training documents all words are unknown, and all ids are equally probable.
 An empty table gives no rows.
 """
 
@@ -27,30 +25,33 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.llm import attention
+from cinescope.llm import contexts
 from cinescope.llm.pieces import PieceTable, ragged
-from cinescope.llm.text_arrays import lower, run_hashes, slices, small_batches, utf8_bytes, word_places
+from cinescope.llm.text_arrays import lower, mix as mix_bits, run_hashes, slices, small_batches, utf8_bytes, word_places
 from cinescope.session import scratch_location
 
 COMMON = 200_000
 COUNTED_WORDS = 4_000_000
 SLICE_BYTES = 400_000
-WINDOW_CHARS, WINDOW_IDS = 4000, 2 * attention.STRIDE + 1
-CUT_CHARS = 250
-ROUNDS, RATE = 3, 0.01
-TASK_WINDOWS = 8000
-# Share of the counted words in the mix; the rest is the attention model's.
+# Share of the counted words in the mix with subword ids.
 COUNTED_SHARE = 0.2
+# After so many words of a text, what it has said so far counts as much as all the rest.
+OWN_WORDS = 1000
+# Columns of words that are too rare to be sent to all tasks.
+RARE = ["words", "subwords", "repeats", "place"]
 # How this vocabulary splits a text before it encodes the parts.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -74,148 +75,123 @@ class Words:
         if pieces is not None:
             self.ids, self.sizes = pieces.ids(data, starts, ends, self.hashes) if len(starts) else (np.zeros(0, np.int32),) * 2
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of a task's texts, sent on whenever ``COUNTED_WORDS`` words have been met."""
+    def stream(self, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts with an end before and after each, the places of the words' ids in it, and those of the first ends."""
+        firsts = np.concatenate(([0], np.cumsum(self.sizes)))[self.bounds]
+        begins = firsts[:-1] + np.arange(len(firsts) - 1)
+        own = ragged(begins + 1, np.diff(firsts))
+        ids = np.full(len(self.ids) + len(firsts), end, np.int64)
+        ids[own] = self.ids
+        return ids, own, begins
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word stands before in its text, and how many words do."""
+        sizes = np.diff(self.bounds)
+        text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        keys = mix_bits(self.hashes + mix_bits(text))
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        before = np.empty(len(keys), np.int64)
+        before[order] = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+        return before, np.arange(len(keys)) - np.repeat(self.bounds[:-1], sizes)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Word counts of a task's texts, sent on whenever ``COUNTED_WORDS`` words have been met, and at last its id counts."""
     held, size = [], 0
+    pieces, end = _pieces(ranks.value)
+    ids = np.zeros(end + 1, np.int64)
 
-    def counts() -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "n"])
+    def counts(found: np.ndarray, times: np.ndarray, are_ids: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), are_ids)), pa.array(found.view(np.int64)), pa.array(times)],
+                                          names=["is_id", "word", "n"])
 
     for batch in batches:
         data, offsets = utf8_bytes(batch.column(0))
         for first, last in slices(offsets, SLICE_BYTES):
-            held.append(Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]).hashes)
+            words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], pieces)
+            ids += np.bincount(words.ids, minlength=end + 1)
+            ids[end] += last - first
+            held.append(words.hashes)
             size += len(held[-1])
             if size >= COUNTED_WORDS:
-                yield counts()
+                yield counts(*np.unique(np.concatenate(held), return_counts=True), False)
                 held, size = [], 0
     if size:
-        yield counts()
+        yield counts(*np.unique(np.concatenate(held), return_counts=True), False)
+    found = np.flatnonzero(ids)
+    yield counts(found, ids[found], True)
 
 
-def count_words(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word, n``: how often each word, told by its hash, occurs."""
-    small_batches(documents.sparkSession)
-    return documents.select(text_col).mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def count_words(documents: DataFrame, ranks: Broadcast, text_col: str = "text") -> DataFrame:
+    """``is_id, word, n``: how often each word, told by its hash, and each subword id occurs."""
+    return documents.select(text_col).mapInArrow(lambda batches: _count_words(batches, ranks), "is_id boolean, word long, n long") \
+        .groupBy("is_id", "word").agg(F.sum("n").alias("n"))
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch], sent: Callable[[], bytes]) -> Iterator[pa.RecordBatch]:
-    pieces, end = _pieces(sent())
-    for batch in batches:
-        texts, rows = [], []
-        for text, draw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            text = text or ""
-            # Windows lie WINDOW_CHARS apart from a hashed place on, so a shorter text has one with that probability.
-            for start in range(draw % WINDOW_CHARS - CUT_CHARS, len(text), WINDOW_CHARS):
-                cut = text[max(start, 0):max(start, 0) + CUT_CHARS]
-                texts.append(cut.partition(" ")[2] if start > 0 else cut)
-                rows.append(draw + start)
-        data, offsets = utf8_bytes(pa.array(texts, pa.string()))
-        words = Words(data, offsets, pieces)
-        bounds = np.concatenate(([0], np.cumsum(words.sizes)))[words.bounds]
-        windows = []
-        for first, last in zip(bounds[:-1], bounds[1:]):
-            window = np.full(WINDOW_IDS, end, np.int32)
-            ids = words.ids[first:last][:WINDOW_IDS - 1]
-            window[1:len(ids) + 1] = ids
-            windows.append(window)
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(windows, pa.list_(pa.int32()))], names=["draw", "ids"])
-
-
-class Codes:
-    """Places of token ids in the attention model: the most frequent have their own, the others share some."""
-
-    def __init__(self, counts: dict[int, int], end: int) -> None:
-        often = np.zeros(end + 1, np.int64)
-        often[list(counts)] = list(counts.values())
-        often[end] = often.max() + 1
-        order = np.argsort(-often, kind="stable")
-        self.code = np.empty(end + 1, np.int16)
-        self.code[order[:attention.OWN]] = np.arange(attention.OWN)
-        others = order[attention.OWN:]
-        self.code[others] = attention.OWN + others % attention.MEMBERS
-        # An id's share of what all ids without a place of their own get.
-        self.log_share = np.zeros(end + 1, np.float32)
-        self.log_share[others] = np.log10((often[others] + 1) / (often[others] + 1).sum())
-        self.counts = np.bincount(self.code, often, attention.CLUSTERS * attention.MEMBERS)
-
-
-def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([w.ravel() for w in weights.values()])
-
-
-def _shaped(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    parts = np.split(flat.astype(np.float32), np.cumsum([w.size for w in like.values()])[:-1])
-    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
-
-
-def train_attention(windows: DataFrame, codes: Codes) -> dict[str, np.ndarray]:
-    """Weights after ``ROUNDS`` rounds. In each, tasks train on their own windows and Spark averages the results.
-
-    Every file of ``windows`` should hold about ``TASK_WINDOWS``, which one task trains on.
-    """
-    spark = windows.sparkSession
-    weights = attention.new_weights(codes.counts)
-    for number in range(ROUNDS):
-        sent = spark.sparkContext.broadcast((weights, codes.code))
-        rate = RATE * (1 - number / ROUNDS)
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent, rate=rate, number=number) -> Iterator[pa.RecordBatch]:
-            start, code = sent.value
-            ids = [batch.column(0).flatten().to_numpy() for batch in batches]
-            seen = sum(map(len, ids)) // WINDOW_IDS
-            if seen:
-                own = code[np.concatenate(ids).reshape(-1, WINDOW_IDS)].astype(np.int64)
-                flat = _flat(attention.train(start, own, rate, seed=number)).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))],
-                                                 names=["place", "value", "windows"])
-
-        averaged = windows.select("ids").mapInArrow(run, "place long, value double, windows long") \
-            .groupBy("place").agg((F.sum("value") / F.sum("windows")).alias("value")).toArrow()
-        if averaged.num_rows:
-            order = np.argsort(averaged.column("place").to_numpy())
-            weights = _shaped(averaged.column("value").to_numpy()[order], weights)
-        sent.destroy()
-    return weights
+def learn_contexts(documents: DataFrame, numbers: contexts.Numbers, ranks: Broadcast, text_col: str = "text") -> contexts.ContextModel:
+    """The model of ids after others, from the whole text of all ``documents``."""
+    sent = documents.sparkSession.sparkContext.broadcast(numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, end = _pieces(ranks.value)
+        counts = np.zeros(16 * contexts.ROWS, np.uint32)
+        for batch in batches:
+            data, offsets = utf8_bytes(batch.column(0))
+            for first, last in slices(offsets, SLICE_BYTES):
+                words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], pieces)
+                for _, cells in sent.value.cells(words.stream(end)[0]):
+                    np.add.at(counts, cells, np.uint32(1))
+        for block, part in enumerate(counts.reshape(-1, 16 * contexts.BLOCK)):
+            cells = np.flatnonzero(part)
+            if len(cells):
+                yield pa.RecordBatch.from_pydict({"block": [block], "cells": [cells.astype(np.int32).tobytes()], "n": [part[cells].tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)))
+        for block, parts in groupby(rows, itemgetter(0)):
+            counts = np.zeros(16 * contexts.BLOCK, np.int64)
+            for _, cells, n in parts:
+                counts[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(n.as_buffer(), np.uint32)
+            share, left = contexts.shares(counts.reshape(-1, 16), block * contexts.BLOCK)
+            yield pa.RecordBatch.from_pydict({"block": [block], "share": [share.tobytes()], "rest": [left.tobytes()]})
+
+    found = documents.select(text_col).mapInArrow(count, "block long, cells binary, n binary") \
+        .repartition("block").sortWithinPartitions("block").mapInArrow(add_up, "block long, share binary, rest binary").toArrow()
+    model = contexts.ContextModel(numbers)
+    for block, share, left in zip(found.column(0).to_pylist(), found.column(1), found.column(2)):
+        first, last = block * contexts.BLOCK, (block + 1) * contexts.BLOCK
+        model.share[16 * first:16 * last] = np.frombuffer(share.as_buffer(), np.float32)
+        model.left[first:last] = np.frombuffer(left.as_buffer(), np.float32)
+    return model
 
 
 class TextScorer:
     """Scores texts in a task with what was learned from the corpus."""
 
-    def __init__(self, ranks: bytes, weights: dict[str, np.ndarray], codes: Codes, common: tuple[np.ndarray, np.ndarray],
-                 total: int, different: int, ends: int) -> None:
+    def __init__(self, ranks: bytes, model: contexts.ContextModel, common: tuple[np.ndarray, np.ndarray], total: int,
+                 different: int, ends: int) -> None:
         self.pieces, self.end = _pieces(ranks)
-        self.model, self.codes = attention.Scorer(weights), codes
+        self.model = model
         self.common, self.counts = common
         self.total, self.different, self.ends = total, different, ends
 
     def words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability by the attention model of every word, and of every text's end."""
-        texts = len(words.bounds) - 1
-        firsts = np.concatenate(([0], np.cumsum(words.sizes)))
-        # Every text is preceded by an end, which its first word follows.
-        begins = firsts[words.bounds[:-1]] + np.arange(texts)
-        sizes = np.diff(firsts[words.bounds])
-        seen = np.empty(len(words.ids) + texts, np.int64)
-        own = ragged(begins + 1, sizes)
-        seen[begins], seen[own] = self.end, words.ids
-        wanted = np.append(seen[1:], self.end)
-        found = self.model.log10(self.codes.code[seen].astype(np.int64), self.codes.code[wanted].astype(np.int64), np.repeat(begins, sizes + 1))
-        found += self.codes.log_share[wanted]
-        ends = found[begins + sizes]
-        ids = found[own - 1]
-        return (np.add.reduceat(ids, firsts[:-1]) if len(ids) else ids), ends
+        """Log10 probability by subword ids of every word, and of every text's end."""
+        ids, own, begins = words.stream(self.end)
+        found = self.model.log10(ids)
+        firsts = np.cumsum(words.sizes) - words.sizes
+        return np.add.reduceat(found[own - 1], firsts) if len(own) else np.zeros(0), found[np.append(begins[1:], len(found)) - 1]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of every text: tokens, known ones, base and score without its rare words, then the rare words and their probabilities."""
+        """Of every text: tokens, known ones, base and score without its rare words, then the rare words, their probabilities, and what stands before them."""
         words = Words(data, offsets, self.pieces)
         subwords, ends = self.words(words)
         place = np.minimum(np.searchsorted(self.common, words.hashes), max(len(self.common) - 1, 0))
         known = self.common[place] == words.hashes if len(self.common) else np.zeros(len(words.hashes), bool)
         n = np.where(known, self.counts[place] if len(self.common) else 0, 0)
-        mixed = np.where(known, mix(n / max(self.total, 1), subwords), 0)
+        repeats, place = words.repeats()
+        mixed = np.where(known, mix(n / max(self.total, 1), subwords, repeats, place), 0)
         base = np.log10(n + 1.0)
 
         def total(values: np.ndarray) -> np.ndarray:
@@ -224,21 +200,22 @@ class TextScorer:
 
         tokens = np.diff(words.bounds) + 1
         base = total(base) + np.log10(self.ends + 1.0) - tokens * np.log10(self.total + self.different + 1.0)
-        score = total(mixed) + mix(np.full(len(ends), self.ends / max(self.total, 1)), ends)
+        score = total(mixed) + mix(np.full(len(ends), self.ends / max(self.total, 1)), ends, 0, tokens - 1)
         rare = np.concatenate(([0], np.cumsum(~known)))[words.bounds]
-        return tokens, total(known).astype(np.int64) + (self.ends > 0), base, score, rare, words.hashes[~known], subwords[~known]
+        return tokens, total(known).astype(np.int64) + (self.ends > 0), base, score, rare, words.hashes[~known], subwords[~known], repeats[~known], place[~known]
 
 
-def mix(share: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-    """Log10 of the mix of a word's share of all words and its log10 probability by subwords."""
-    alone = subwords + np.log10(1 - COUNTED_SHARE)
+def mix(share: np.ndarray, subwords: np.ndarray, repeats: np.ndarray | int, place: np.ndarray) -> np.ndarray:
+    """Log10 of the mix of a word's share of all words, its log10 probability by subwords, and its share of the ``place`` words before it."""
+    alone = subwords + np.log10((1 - COUNTED_SHARE) * OWN_WORDS)
     with np.errstate(divide="ignore"):
-        return np.maximum(alone, np.log10(COUNTED_SHARE * share + 10.0 ** alone))
+        return np.maximum(alone, np.log10(repeats + OWN_WORDS * COUNTED_SHARE * share + 10.0 ** alone)) - np.log10(place + OWN_WORDS)
 
 
-def _mixed_column(share: Column, subwords: Column) -> Column:
-    alone = subwords + F.lit(float(np.log10(1 - COUNTED_SHARE)))
-    return F.when(share > 0, F.log10(COUNTED_SHARE * share + F.pow(F.lit(10.0), alone))).otherwise(alone)
+def _mixed_column(share: Column, subwords: Column, repeats: Column, place: Column) -> Column:
+    alone = subwords + F.lit(float(np.log10((1 - COUNTED_SHARE) * OWN_WORDS)))
+    counted = repeats + OWN_WORDS * COUNTED_SHARE * share
+    return F.when(counted > 0, F.log10(counted + F.pow(F.lit(10.0), alone))).otherwise(alone) - F.log10(place + OWN_WORDS)
 
 
 def text_probabilities(documents: DataFrame, learned: Column, ranks_file: str, id_col: str = "doc_id",
@@ -257,8 +234,9 @@ def text_probabilities(documents: DataFrame, learned: Column, ranks_file: str, i
         ranks = spark.sparkContext.broadcast(file.read())
     training = documents.filter(F.coalesce(learned, F.lit(False)))
 
-    count_words(training, text_col).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
+    count_words(training, ranks, text_col).write.partitionBy("is_id").parquet(f"{folder}/counts")
+    both = spark.read.schema("word long, n long, is_id boolean").parquet(f"{folder}/counts")
+    counts, ids = (both.filter(F.col("is_id") == are_ids).drop("is_id") for are_ids in (False, True))
     summary = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     ends = training.count()
     total, different = (summary.n or 0) + ends, summary.words + (ends > 0)
@@ -267,47 +245,43 @@ def text_probabilities(documents: DataFrame, learned: Column, ranks_file: str, i
     order = np.argsort(hashes)
     frequent = hashes[order], common.column("n").to_numpy()[order]
 
-    draw = F.pmod(F.xxhash64(id_col, F.char_length(text_col)), F.lit(1 << 40))
-    cut = training.select(text_col, draw.alias("draw")) \
-        .mapInArrow(lambda batches: _cut_windows(batches, lambda: ranks.value), "draw long, ids array<int>")
-    cut.write.parquet(f"{folder}/cut")
-    cut = spark.read.parquet(f"{folder}/cut")
-    tasks = -(-cut.count() // TASK_WINDOWS) or 1
-    cut.repartition(tasks, F.xxhash64("draw")).sortWithinPartitions("draw", "ids").select("ids").write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows").repartition(tasks)
-    id_counts = {row.id: row.n for row in windows.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("n")).collect()}
     end = ranks.value.count(b"\n") + (not ranks.value.endswith(b"\n"))
-    codes = Codes(id_counts, end)
-    sent = spark.sparkContext.broadcast((train_attention(windows, codes), codes, frequent, total, different, ends))
+    id_counts = np.zeros(end + 1, np.int64)
+    found = ids.toArrow()
+    id_counts[found.column("word").to_numpy()] = found.column("n").to_numpy()
+    model = learn_contexts(training, contexts.Numbers(id_counts, end), ranks, text_col)
+    sent = spark.sparkContext.broadcast((model, frequent, total, different, ends))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TextScorer(ranks.value, *sent.value)
         for batch in batches:
             data, offsets = utf8_bytes(batch.column(2))
             for first, last in slices(offsets, SLICE_BYTES):
-                tokens, known, base, score, rare, words, subwords = scorer.score(
+                tokens, known, base, score, rare, *rare_words = scorer.score(
                     data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
                 bounds = pa.array(rare.astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first), *map(pa.array, (tokens, known, base, score)),
-                     pa.ListArray.from_arrays(bounds, pa.array(words.view(np.int64))),
-                     pa.ListArray.from_arrays(bounds, pa.array(subwords.astype(np.float32)))],
-                    names=["row", "id", "tokens", "known", "base", "score", "words", "subwords"])
+                     *(pa.ListArray.from_arrays(bounds, pa.array(values.astype(kind)))
+                       for values, kind in zip(rare_words, (np.int64, np.float32, np.int32, np.int32)))],
+                    names=["row", "id", "tokens", "known", "base", "score", *RARE])
 
     kind = documents.schema[id_col].dataType.simpleString()
     documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_col).mapInArrow(
-        run, f"row long, id {kind}, tokens long, known long, base double, score double, words array<long>, subwords array<float>") \
+        run, f"row long, id {kind}, tokens long, known long, base double, score double, "
+        "words array<long>, subwords array<float>, repeats array<int>, place array<int>") \
         .write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
-    rare = scores.select("row", F.inline(F.arrays_zip("words", "subwords"))).join(counts.withColumnRenamed("word", "words"), "words", "left") \
+    rare = scores.select("row", F.inline(F.arrays_zip(*RARE))).join(counts.withColumnRenamed("word", "words"), "words", "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)))
     added = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.count(F.when(F.col("n") > 0, 1)).alias("more_known"),
-                                    F.sum(_mixed_column(F.col("n") / F.lit(float(max(total, 1))), F.col("subwords").cast("double"))).alias("more_score"))
+                                    F.sum(_mixed_column(F.col("n") / F.lit(float(max(total, 1))), F.col("subwords").cast("double"),
+                                                        F.col("repeats"), F.col("place"))).alias("more_score"))
 
     def sum_of(name: str) -> Column:
         return (F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))).alias(name)
 
-    return scores.drop("words", "subwords").join(added, "row", "left").select(
+    return scores.drop(*RARE).join(added, "row", "left").select(
         F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), sum_of("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         sum_of("base").alias("base_score"), sum_of("score"))
 

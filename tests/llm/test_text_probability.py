@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cinescope.llm import attention, text_probability
+from cinescope.llm import attention, contexts, text_probability
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -21,9 +21,7 @@ def made_up_texts():
 
 @pytest.fixture(scope="module")
 def scored(spark, made_up_texts):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(text_probability, "WINDOW_CHARS", 300)
-        return scores(spark, made_up_texts)
+    return scores(spark, made_up_texts)
 
 
 def scores(spark, made_up_texts):
@@ -56,7 +54,6 @@ def test_context_makes_held_out_texts_more_probable(scored):
 
 def test_rare_words_are_scored_like_common_ones(spark, made_up_texts, monkeypatch, scored):
     monkeypatch.setattr(text_probability, "COMMON", 3)
-    monkeypatch.setattr(text_probability, "WINDOW_CHARS", 300)
     again = scores(spark, made_up_texts)
     for one, other in zip(scored, again, strict=True):
         assert tuple(one)[:4] == tuple(other)[:4] and one.base_score == pytest.approx(other.base_score)
@@ -70,6 +67,30 @@ def test_nothing_to_learn_from(spark):
     assert text_probability.text_probabilities(frame.limit(0), frame["doc_id"] < 0, text_probability.default_ranks()).collect() == []
 
 
+def test_every_training_word_counts(spark):
+    """A phrase at the end of one long made-up text is learned as well as one at its beginning."""
+    filler = " ".join(str(i) for i in range(3000))
+    for training in (f"zebra violin {filler}", f"{filler} zebra violin"):
+        frame = spark.createDataFrame([(1, training), (2, "zebra violin"), (3, "violin zebra")], "doc_id long, text string")
+        found = {r.doc_id: r for r in text_probability.text_probabilities(frame, frame["doc_id"] == 1, text_probability.default_ranks()).collect()}
+        assert found[2].score > found[3].score + 0.5
+
+
+def test_probabilities_of_all_ids_add_up_to_one():
+    pick = np.random.default_rng(2)
+    numbers = contexts.Numbers(np.bincount(pick.integers(0, 50, 900), minlength=300), 299)
+    counts = np.zeros(16 * contexts.ROWS, np.int64)
+    for _, cells in numbers.cells(np.append(299, pick.integers(0, 50, 5000))):
+        np.add.at(counts, cells, 1)
+    model = contexts.ContextModel(numbers)
+    for first, last in zip(contexts.STARTS[:-1], contexts.STARTS[1:]):
+        share, model.left[first:last] = contexts.shares(counts[16 * first:16 * last].reshape(-1, 16), first)
+        model.share[16 * first:16 * last] = share.ravel()
+    numbers.number = np.arange(1 << 16)
+    ids = np.array([[3, 7, i] for i in range(1 << 16)]).ravel()
+    assert np.sum(10.0 ** model.log10(ids)[1::3]) == pytest.approx(1, abs=1e-4)
+
+
 def test_slopes_equal_differences():
     pick = np.random.default_rng(0)
     weights = {name: w + pick.normal(0, 0.1, w.shape) for name, w in attention.new_weights(np.ones(attention.CLUSTERS * attention.MEMBERS)).items()}
