@@ -15,10 +15,13 @@ documents into components of which the smallest id stays.
 3. Every bucket of equal keys first compares its members with one leader: the
    member with the most company in all its buckets, usually the original of a
    family of copies. That is linear in the bucket, however large.
-4. Only members of buckets that still hold several components are compared
-   with each other, on a 512-value sketch inside the join, which passes on
-   pairs that may reach the threshold.
-5. Every candidate pair is confirmed on the full shingle sets.
+4. Buckets that still hold several components compare their members with
+   about eight of them, picked by hash. This too is linear, and it links most
+   copies that have moved too far from the leader.
+5. Only members of buckets that even then hold several components are compared
+   with each other. Like the steps before, this tests a 512-value sketch inside
+   the join, which passes on pairs that may reach the threshold.
+6. Every candidate pair is confirmed on the full shingle sets.
 
 Nothing limits the size of a bucket or the number of partners.
 
@@ -43,6 +46,8 @@ from cinescope.session import scratch_location
 
 CHUNKS, WIDTH, ERRORS = 6, 5, 1
 SKETCH_VALUES = 512
+# How many members of a bucket, on average, all others are compared with before any two of them are.
+GUIDES = 8
 _SEEDS = mix(np.arange(1, 2 * SKETCH_VALUES + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIPS, _FACTORS = _SEEDS[:SKETCH_VALUES, None], _SEEDS[SKETCH_VALUES:, None] | np.uint32(1)
 SKETCH = [f"sketch{i}" for i in range(SKETCH_VALUES // 32)]
@@ -210,17 +215,23 @@ def _labelled_rows(documents: DataFrame, id_col: str, text_col: str, shingle_wor
     links = _stored(_confirmed(to_leader, profiles, documents, shingle_words, threshold, folder, "leader"),
                     folder, "leader-links")
 
-    grouped = _stored(_with_component(members.select("key", "node", "place"), links), folder, "grouped")
-    open_keys = _stored(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .filter("low < high").select("key"), folder, "open-buckets")
-    rest = _stored(grouped.join(open_keys, "key", "left_semi").join(nodes.drop("company"), "node"), folder, "open-members")
+    # A few guides in every open bucket link most of what its leader missed.
+    rest = _open_members(members, links, nodes, folder, "guided")
+    guides = rest.filter(F.pmod(F.xxhash64("key", "node"), F.col("size")) < GUIDES)
+    apart = (F.col("m.key") == F.col("l.key")) & (F.col("m.component") != F.col("l.component")) & near
+    to_guide = _stored(rest.alias("m").join(guides.alias("l"), apart)
+                       .select(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b")).distinct(),
+                       folder, "guide-pairs")
+    more = _confirmed(to_guide, profiles, documents, shingle_words, threshold, folder, "guide")
+    links = _stored(links.unionByName(more), folder, "guide-links")
+
+    # In buckets of up to ``GUIDES`` members all were guides.
+    rest = _open_members(rest.filter(F.col("size") > GUIDES), links, nodes, folder, "open")
     # Two members meet in every bucket they share; only the first of these passes them on.
     met_before = F.arrays_overlap(F.slice("m.keys", F.lit(1), F.col("m.place")), F.slice("l.keys", F.lit(1), F.col("m.place")))
-    across = (rest.alias("m").join(rest.alias("l"), (F.col("m.key") == F.col("l.key"))
-                                   & (F.col("m.node") < F.col("l.node"))
-                                   & (F.col("m.component") != F.col("l.component")) & near & ~met_before)
+    across = (rest.alias("m").join(rest.alias("l"), apart & (F.col("m.node") < F.col("l.node")) & ~met_before)
               .select(F.col("m.node").alias("a"), F.col("l.node").alias("b")).distinct()
-              .join(to_leader, ["a", "b"], "left_anti"))
+              .join(to_leader.unionByName(to_guide), ["a", "b"], "left_anti"))
     across = _stored(across, folder, "other-pairs")
     more = _confirmed(across, profiles, documents, shingle_words, threshold, folder, "other")
     links = _stored(links.unionByName(more), folder, "links")
@@ -235,6 +246,15 @@ def _labelled_rows(documents: DataFrame, id_col: str, text_col: str, shingle_wor
                     F.when(alone, F.struct("id", "row")).otherwise(F.col("smallest")).alias("first")))
 
 
+def _open_members(members: DataFrame, links: DataFrame, nodes: DataFrame, folder: str, name: str) -> DataFrame:
+    """Members, with their sketches, of the buckets that ``links`` leave in several components."""
+    grouped = _stored(_with_component(members.select("key", "node", "place"), links), folder, f"{name}-grouped")
+    open_keys = _stored(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                   F.count("*").alias("size"))
+                        .filter("low < high").select("key", "size"), folder, f"{name}-buckets")
+    return _stored(grouped.join(open_keys, "key").join(nodes.drop("company"), "node"), folder, f"{name}-members")
+
+
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Rows with the component of their ``node``, itself where it has no link."""
     components = star_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from cinescope.llm import near_duplicates
 from cinescope.llm.exact_duplicates import EXACT_DUPLICATES_SQL, DigestIndex, document_copies
 from cinescope.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from cinescope.session import scratch_location
@@ -58,6 +59,30 @@ def test_components_equal_brute_force(spark, edited_copies):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_far_from_the_leader_are_not_all_compared(spark, monkeypatch):
+    """A made-up text in ten editions; a quarter of the copies are linked only with copies of their own edition."""
+    compared = []
+    confirm = near_duplicates._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirm(pairs, *args)
+
+    def copy(number):
+        words = [f"word{i}" for i in range(150)]
+        words[5 + 10 * (number % 10)], words[-1] = "edition", f"copy{number}"
+        if number % 4 == 0:
+            words[115] = words[125] = words[135] = f"changed{number}"
+        return " ".join(words)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    rows = [(number, copy(number)) for number in range(800)]
+    found = near_duplicate_components(spark.createDataFrame(rows, SCHEMA), shingle_words=4).collect()
+    assert len(found) == len(rows)
+    assert {row.component_id for row in found} == {0}
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "a b c d e f g h i j"
     rows = [(1, text, "x"), (1, text, "x"), (2, text, None), (2, "quite another text", "y"), (None, text, "z"), (7, None, "e")]
