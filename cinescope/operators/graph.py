collaborator_triangles: compare neighbour lists instead of pairing neighbours

Symptom: every pair of an actor's co-actors crossed the network as a row of its own, to see whether the two have worked together.
Evidence: on 0.05 GB of input these 28.6 million rows were 308 MB of the 767 MB of shuffle data written, and their sort took the most memory of any task, 235 MB.
Fix: an edge carries the rest of its lower end's neighbour list as one row and meets the other end's list; only neighbours with more co-actors are listed, so hubs have short lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2248 -> 1643 s, shuffle 11.19 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 12006 -> 7562 s, shuffle 72.62 -> 46.18 GB, spill 13.62 -> 2.83 GB, read 16.26 -> 15.04 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 1074 -> 944 MB; with hot keys, at 1 GB of input CPU 2131 -> 1256 s, shuffle 8.06 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.89 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,10 +6,10 @@ ones cut their lineage each round with a reliable ``checkpoint()`` into the
 session's checkpoint folder, so a lost executor costs one round, not the job.
 
 Skew: one person can be adjacent to most of the graph. Nothing here groups a
-vertex's neighbourhood into one row or enumerates all pairs of a vertex's
-neighbours. Counting triangles numbers the vertices by degree and orients every
-edge towards the higher number, so a hub has next to no outgoing edges and adds
-no wedges; each vertex has at most about sqrt(2|E|) outgoing edges.
+vertex's whole neighbourhood into one row or enumerates all pairs of a vertex's
+neighbours. Counting triangles numbers the vertices by degree and lists for each
+only its neighbours of higher number: next to none for a hub, and at most about
+sqrt(2|E|) for any vertex.
 """
 
 from __future__ import annotations
@@ -255,15 +255,18 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def _triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Triangle counts of ``vertices`` on an edge list with ``src < dst``, numbered by degree.
 
-    Each triangle appears exactly once as a wedge at its lowest vertex, found
-    by pairing that vertex's outgoing edges and checking the closing edge with
-    a join.
+    Each triangle u < v < w appears exactly once: on the edge from u to v, as a
+    w that both of them list. An edge carries what u lists after v as one row,
+    where a row for every pair of u's neighbours would be several times larger.
     """
-    out = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    wedges = (out.join(out.select("u", F.col("v").alias("w")), "u")
-              .filter(F.col("v") < F.col("w")))
-    # Edges are stored src < dst and wedges have v < w, so one orientation closes them.
-    closed = wedges.join(edges.select(F.col("src").alias("v"), F.col("dst").alias("w")), ["v", "w"])
+    # Stored first, so that the join below can split a vertex with very many edges.
+    lists = _stored(edges.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("larger")),
+                    scratch_location(edges.sparkSession, "triangles"), "lists")
+    sides = (lists.select(F.col("src").alias("u"), "larger", F.posexplode("larger").alias("place", "v"))
+             .filter(F.col("place") + 1 < F.size("larger"))
+             .select("u", "v", F.slice("larger", F.col("place") + 2, F.size("larger")).alias("after")))
+    closed = (sides.join(lists.select(F.col("src").alias("v"), "larger"), "v")
+              .select("u", "v", F.explode(F.array_intersect("after", "larger")).alias("w")))
     corners = closed.select(F.explode(F.array("u", "v", "w")).alias("vertex"))
     counts = corners.groupBy("vertex").agg(F.count("*").alias("triangles"))
     return (vertices.join(counts, "vertex", "left")

@@ -1,5 +1,7 @@
 """Physical plan properties that keep the jobs scalable."""
 
+import re
+
 import pytest
 
 from cinescope.plans import estimates, feed, genres, network, people, ratings
@@ -51,6 +53,11 @@ def test_no_cartesian_or_nested_loop_join(spark, sf001, capsys, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_triangles_do_not_join_a_row_for_every_pair_of_neighbours(spark, sf001, capsys):
+    plan = plan_of(network.collaborator_triangles(spark, sf001), capsys)
+    assert re.search(r"keys \[1\]: \[v#", plan) and not re.search(r"keys \[2\]: \[v#", plan)
+
+
 def test_no_python_in_plain_jobs(spark, sf001, capsys):
     for job in (genres.genre_counts, ratings.best_title_per_year, people.actor_profiles, feed.rating_jumps):
         plan = plan_of(job(spark, sf001), capsys)
