@@ -6,6 +6,7 @@ import pytest
 
 from cinescope.operators.graph import group_suggestions
 from cinescope.plans import catalog, credits, feed, ingest, network
+from cinescope.session import settings
 from tests.conftest import as_bag, assert_same_rows, duck_rows
 
 JOBS = [(credits.title_documents, credits.TITLE_DOCUMENTS_SQL), (credits.filmographies, credits.FILMOGRAPHIES_SQL),
@@ -82,6 +83,24 @@ def test_a_persons_rows_are_split_over_tasks(spark, sf001):
             spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
 
 
+def test_credits_are_sorted_once_for_title_documents(spark, sf001, monkeypatch):
+    planned = []
+
+    def recorded(session, folder):
+        planned.append(records(session, folder))
+        planned[0].collect()
+        planned.append(planned[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return planned[0]
+    records = credits.document_records
+    monkeypatch.setattr(credits, "document_records", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        credits.title_documents(spark, sf001)
+    # No sort by person, and none between grouping the credits by title and joining them.
+    assert "ShuffledHashJoin [nconst" in planned[1] and "Sort [nconst" not in planned[1]
+    assert "ObjectHashAggregate" not in planned[1]
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec", None) in (None, "true")
+
+
 @pytest.mark.parametrize("hub_degree", [0, 2, 5, 1000])
 def test_suggestions_do_not_depend_on_who_counts_as_a_hub(spark, hub_degree):
     casts = {g: {(g * g + i * (g % 4 + 1)) % 17 for i in range(g % 5 + 1)} for g in range(24)}
