op6_pii_pseudonyms: try number patterns only where a number can begin

Symptom: nearly all CPU time went into searching the texts, though few of them hold personal data.
Evidence: on 0.10 GB the job took 967 JVM CPU seconds a GB; on part of it the search alone took 23 of 29 seconds, and the same search took under 5 once letters and spaces no longer went through the long patterns for cards, phones, dates and addresses.
Fix: one look at the next character (digit, + or opening bracket) comes before these patterns; they match what they matched before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1109 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10304 -> 983 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 234 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 328 -> 98 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -39,6 +39,8 @@ USUAL_CARD = (r"(?<!\d)(?<!\D-)(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 # In any other groups, unless a usual card number begins among them.
 CARD = rf"{USUAL_CARD}|(?<![\d-])(?!\d(?:[ -]?\d){{0,11}}[ -]{USUAL_CARD})\d(?:[ -]?\d){{12,18}}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
+# Every number begins with a digit, + or (. Asked first, this spares all other characters the five patterns for numbers.
+PERSONAL = rf"{EMAIL}|{SECRET}|(?=[\d+(])(?:{IP_ADDRESS}|{DATE}|{NATIONAL}|{PHONE}|{CARD})"
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
@@ -184,11 +186,10 @@ def pseudonymised(found: Column, key: str) -> Column:
 
 def pseudonymise(documents: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """``documents`` with personal data in ``text_col`` replaced, and the number of replacements."""
-    pattern = "|".join([EMAIL, SECRET, IP_ADDRESS, DATE, NATIONAL, PHONE, CARD])
     kept = [c for c in documents.columns if c != count_col]
-    found = documents.select(*kept, F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)).alias("__found"))
+    found = documents.select(*kept, F.regexp_extract_all(text_col, F.lit(PERSONAL), F.lit(0)).alias("__found"))
     changed = found.withColumn("__changed", F.transform("__found", lambda value: pseudonymised(value, key)))
-    between = F.split(F.col(text_col), pattern, -1)
+    between = F.split(F.col(text_col), PERSONAL, -1)
     rest = F.slice(between, F.lit(2), F.greatest(F.size(between) - 1, F.lit(0)))
     joined = F.concat(F.element_at(between, 1), F.array_join(F.zip_with("__changed", rest, lambda new, text: F.concat(new, text)), ""))
     text = F.when(F.size("__found") > 0, joined).otherwise(F.col(text_col))

@@ -195,6 +195,18 @@ def test_card_numbers_beside_short_numbers_are_replaced(spark):
     assert [len(t) for t in texts] == [len(n) for n in new[:len(texts)]] and new[8][:19] == new[8][20:]
 
 
+def test_search_finds_what_each_pattern_finds(spark):
+    # Made-up personal data, between characters that decide whether it counts.
+    values = ["ab.42@mail.example.com", "0a1b2c3d" * 4, "0A1B2C3D" * 5, "233.254.104.120", "1999-12-31", "31.12.1999", "123-45-6789",
+              "+1 (017) 555-7713", "(017) 555-7713", "017.555.7713", "4111111111111111", "4111-1111-1111-1111 123", "3782 822463 10005"]
+    texts = [f"{before}{value}{after}" for value in values for before in ["", "x", "é", "7", "-", ".", "(", "+", "a-", "12 "]
+             for after in ["", "x", "7", "-", ".", ")", " 12/27", "-1"]] + ["", None]
+    parts = [pseudonyms.EMAIL, pseudonyms.SECRET, pseudonyms.IP_ADDRESS, pseudonyms.DATE, pseudonyms.NATIONAL, pseudonyms.PHONE, pseudonyms.CARD]
+    found = [pseudonyms.F.regexp_extract_all("text", pseudonyms.F.lit(p), pseudonyms.F.lit(0)) for p in (pseudonyms.PERSONAL, "|".join(parts))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", found[0].alias("one"), found[1].alias("each")).collect()
+    assert [r.text for r in rows if r.one != r["each"]] == [] and sum(bool(r.one) for r in rows) > 500
+
+
 def test_permuted_numbers_are_a_permutation(spark):
     values = spark.range(0, 150 * 487, 1, 4).select(pseudonyms.permuted_number(pseudonyms.F.col("id"), (150, 487), "k", "d").alias("v"))
     assert values.distinct().count() == 150 * 487
