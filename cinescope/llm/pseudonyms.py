op6_pii_pseudonyms: split a text once, not three times

Symptom: a text with personal data in it was searched four times, once to find the data and three times to split the text around it.
Evidence: in a local run over 24,000 texts, of which about one in 17 holds such data, the job took 33 to 34 CPU seconds; with an address added to every text it took 94 to 101.
Fix: the pieces are a column of their own, made once and only for texts in which something was found.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1109 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10304 -> 983 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 234 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 328 -> 98 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -188,8 +188,10 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text", count_c
     """``documents`` with personal data in ``text_col`` replaced, and the number of replacements."""
     kept = [c for c in documents.columns if c != count_col]
     found = documents.select(*kept, F.regexp_extract_all(text_col, F.lit(PERSONAL), F.lit(0)).alias("__found"))
-    changed = found.withColumn("__changed", F.transform("__found", lambda value: pseudonymised(value, key)))
-    between = F.split(F.col(text_col), PERSONAL, -1)
+    # A column of its own, so that a text is split once, and only if something was found in it.
+    changed = found.withColumns({"__changed": F.transform("__found", lambda value: pseudonymised(value, key)),
+                                 "__between": F.when(F.size("__found") > 0, F.split(F.col(text_col), PERSONAL, -1))})
+    between = F.col("__between")
     rest = F.slice(between, F.lit(2), F.greatest(F.size(between) - 1, F.lit(0)))
     joined = F.concat(F.element_at(between, 1), F.array_join(F.zip_with("__changed", rest, lambda new, text: F.concat(new, text)), ""))
     text = F.when(F.size("__found") > 0, joined).otherwise(F.col(text_col))

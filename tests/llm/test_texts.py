@@ -207,6 +207,11 @@ def test_search_finds_what_each_pattern_finds(spark):
     assert [r.text for r in rows if r.one != r["each"]] == [] and sum(bool(r.one) for r in rows) > 500
 
 
+def test_texts_are_split_once(spark):
+    frame = pseudonyms.pseudonymise(spark.range(3).select(pseudonyms.F.col("id").cast("string").alias("text")).checkpoint(), "key")
+    assert frame._jdf.queryExecution().optimizedPlan().toString().count("split(text#") == 1
+
+
 def test_permuted_numbers_are_a_permutation(spark):
     values = spark.range(0, 150 * 487, 1, 4).select(pseudonyms.permuted_number(pseudonyms.F.col("id"), (150, 487), "k", "d").alias("v"))
     assert values.distinct().count() == 150 * 487
